@@ -26,7 +26,7 @@ def typed(prefix: str = "") -> str:
     """Typed select list over ``raw`` for rows already known to be objects."""
     parts = []
     for f in RECORD_FIELDS:
-        value = f"json_extract_string({prefix}raw, '$.{f}')"
+        value = f"CASE WHEN {IS_OBJECT} THEN json_extract_string({prefix}raw, '$.{f}') END"
         if f in COORDINATE_FIELDS:
             value = f"try_cast({value} AS DOUBLE)"
         parts.append(f"{value} AS {f}")

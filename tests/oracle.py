@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import math
 import os
 
@@ -11,22 +13,36 @@ import pandas as pd
 TABLES = ("landing_records", "api_pages", "api_meta")
 
 
-def duckdb_rows(source_dir: str, statement: str) -> pd.DataFrame:
+def duckdb_rows(source_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(source_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(statement).fetchdf()
+    cur = con.execute(statement)
+    names = [d[0] for d in cur.description]
+    return names, cur.fetchall()
 
 
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, bool):
+        return v
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if v.is_integer() and abs(v) < 2**53:
+            return int(v)
         return round(v, 9)
+    if isinstance(v, dt.datetime):
+        v = v.replace(tzinfo=None)
+        return v.date().isoformat() if v.time() == dt.time(0) else v.isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, decimal.Decimal):
+        return _norm(float(v))
     if hasattr(v, "tolist") and not isinstance(v, str):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
@@ -61,10 +77,10 @@ def frame_rows(pdf: pd.DataFrame) -> list[tuple]:
 
 
 def assert_same(df, source_dir: str, statement: str) -> None:
-    expected = duckdb_rows(source_dir, statement)
-    assert [c.lower() for c in df.columns] == [c.lower() for c in expected.columns], (df.columns, list(expected.columns))
+    names, expected = duckdb_rows(source_dir, statement)
+    assert [c.lower() for c in df.columns] == [c.lower() for c in names], (df.columns, names)
     got = normalized(spark_rows(df))
-    want = normalized(frame_rows(expected))
+    want = normalized(expected)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         assert g == w, (g, w)
