@@ -108,7 +108,9 @@ def daily_view(
     rest = [c for c in RECORD_FIELDS if c != "id"]
     first = F.min(F.struct(*POSITION, *rest)).alias("r")
     return parsed.groupBy("snapshot_date", "id").agg(first).select(
-        "snapshot_date", *[F.col(f"r.{c}").alias(c) for c in POSITION], *RECORD_FIELDS
+        "snapshot_date",
+        *[F.col(f"r.{c}").alias(c) for c in POSITION],
+        *[F.col(c) if c == "id" else F.col(f"r.{c}").alias(c) for c in RECORD_FIELDS],
     )
 
 
