@@ -94,23 +94,31 @@ def daily_view(
     days: Iterable[dt.date] | None = None,
     include_baseline: bool = True,
     since: dt.date | None = None,
+    extra: dict[str, Column] | None = None,
 ) -> DataFrame:
     """One row per (snapshot_date, id): the record lowest in (feed, page, pos).
 
     Built straight from the landed rows: exact copies and repeated ids are
     both folded by one ``min`` over a struct led by the position, which
     aggregates partially on the map side, so no separate distinct is needed.
+    ``extra`` adds columns computed from ``raw`` that travel with the record.
     """
+    extra = extra or {}
     files = snapshot_files(landing, days, include_baseline, since)
     parsed = files.select(
-        "snapshot_date", *POSITION, is_object(F.col("raw")).alias("is_object"), *parse_record(F.col("raw"))
+        "snapshot_date",
+        *POSITION,
+        is_object(F.col("raw")).alias("is_object"),
+        *parse_record(F.col("raw")),
+        *[c.alias(n) for n, c in extra.items()],
     ).where(F.col("is_object") & F.col("id").isNotNull())
-    rest = [c for c in RECORD_FIELDS if c != "id"]
+    rest = [c for c in RECORD_FIELDS if c != "id"] + list(extra)
     first = F.min(F.struct(*POSITION, *rest)).alias("r")
     return parsed.groupBy("snapshot_date", "id").agg(first).select(
         "snapshot_date",
         *[F.col(f"r.{c}").alias(c) for c in POSITION],
         *[F.col(c) if c == "id" else F.col(f"r.{c}").alias(c) for c in RECORD_FIELDS],
+        *[F.col(f"r.{c}").alias(c) for c in extra],
     )
 
 
