@@ -51,25 +51,27 @@ class SnapshotProblems:
         )
 
 
-def keyed_snapshot(landing: DataFrame, day: dt.date) -> DataFrame:
-    """One row per id of a day's snapshot, with the sixteen typed fields and
-    ``_copies``, the number of distinct source positions holding the id.
+def keyed_rows(files: DataFrame, by_day: bool = False) -> DataFrame:
+    """One row per id (per ``snapshot_date`` when ``by_day``) of landed rows,
+    with the sixteen typed fields and ``_copies``, the number of distinct
+    source positions holding the id (1, or 2 meaning two or more).
 
     Unparseable rows and rows with a null id are grouped under a null id and
-    flagged in ``_unparseable`` and ``_null_ids`` so one aggregation serves
+    counted in ``_unparseable`` and ``_null_ids``, so one aggregation serves
     both the diff and its checks. The aggregation is partial: copies of a
     record fold on the map side.
     """
-    files = snapshot_files(landing, [day])
-    parsed = files.select(*POSITION, is_object(F.col("raw")).alias("ok"), *parse_record(F.col("raw")))
+    day = ["snapshot_date"] if by_day else []
+    parsed = files.select(*day, *POSITION, is_object(F.col("raw")).alias("ok"), *parse_record(F.col("raw")))
     rest = [c for c in RECORD_FIELDS if c != KEY]
-    grouped = parsed.groupBy(F.when(F.col("ok"), F.col(KEY)).alias(KEY)).agg(
+    grouped = parsed.groupBy(*day, F.when(F.col("ok"), F.col(KEY)).alias(KEY)).agg(
         F.min(F.struct(*POSITION, *rest)).alias("first"),
         F.max(F.struct(*POSITION)).alias("last"),
         F.count_if(~F.col("ok")).alias("_unparseable"),
         F.count_if(F.col("ok") & F.col(KEY).isNull()).alias("_null_ids"),
     )
     return grouped.select(
+        *day,
         KEY,
         *[F.col(f"first.{c}").alias(c) for c in rest],
         F.when(
@@ -78,7 +80,23 @@ def keyed_snapshot(landing: DataFrame, day: dt.date) -> DataFrame:
         ).alias("_copies"),
         "_unparseable",
         "_null_ids",
-    ).select(*RECORD_FIELDS, "_copies", "_unparseable", "_null_ids")
+    ).select(*day, *RECORD_FIELDS, "_copies", "_unparseable", "_null_ids")
+
+
+def keyed_snapshot(landing: DataFrame, day: dt.date) -> DataFrame:
+    """Keyed records of one day's snapshot (see ``keyed_rows``)."""
+    return keyed_rows(snapshot_files(landing, [day]))
+
+
+def day_problems(keyed: DataFrame) -> DataFrame:
+    """Per snapshot_date of ``keyed_rows(by_day=True)``: whether it can be diffed."""
+    return keyed.groupBy("snapshot_date").agg(
+        (
+            (F.coalesce(F.sum("_unparseable"), F.lit(0)) == 0)
+            & (F.coalesce(F.sum("_null_ids"), F.lit(0)) == 0)
+            & (F.count_if(F.col("_copies") > 1) == 0)
+        ).alias("diffable")
+    )
 
 
 def snapshot_problems(keyed: DataFrame, day: dt.date) -> SnapshotProblems:

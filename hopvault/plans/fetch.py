@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopvault.functions.dates import as_date
+from hopvault.functions.dates import as_date, snapshot_date_of
 from hopvault.functions.records import is_object, parse_record
 from hopvault.lake import job_root
 from hopvault.sources.api import (
@@ -181,9 +181,17 @@ def read_landed_day(spark: SparkSession, day_dir: str, run_date: dt.date) -> Dat
 
 
 def default_run_date(spark: SparkSession, source_dir: str) -> dt.date:
-    """The latest run day with page requests."""
-    row = read_pages(spark, source_dir).agg(F.max("run_date").alias("d")).first()
-    return row["d"]
+    """The next pending run day: the earliest run day with page requests
+    after the latest landed snapshot day (the latest run day when every run
+    day is already landed)."""
+    landed = read_landing(spark, source_dir).select("file_name").distinct()
+    latest = landed.select(snapshot_date_of(F.col("file_name")).alias("d")).agg(F.max("d")).first()[0]
+    runs = read_pages(spark, source_dir).select("run_date").distinct()
+    if latest is not None:
+        pending = runs.where(F.col("run_date") > F.lit(latest)).agg(F.min("run_date")).first()[0]
+        if pending is not None:
+            return pending
+    return runs.agg(F.max("run_date")).first()[0]
 
 
 def api_to_landing(spark: SparkSession, source_dir: str, run_date=None, lake_root: str | None = None) -> DataFrame:
