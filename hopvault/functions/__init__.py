@@ -1,7 +1,7 @@
 """Column-level helpers: JSON record parsing, text normal forms, file-name dates."""
 
 from hopvault.functions.dates import canonical_file_name, snapshot_date_of, snapshot_file_name
-from hopvault.functions.records import is_object, parse_record, record_keys, json_kind
+from hopvault.functions.records import is_object, json_kind, parse_record, record_keys, with_fields
 from hopvault.functions.text import (
     casefold_text,
     double_text,
@@ -27,4 +27,5 @@ __all__ = [
     "snapshot_file_name",
     "spacing_normal_form",
     "website_host",
+    "with_fields",
 ]

@@ -9,12 +9,33 @@ reads as a number, else null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hopvault.schema import COORDINATE_FIELDS, RECORD_FIELDS, raw_text_schema
 
 
+def with_fields(df: DataFrame, fields: tuple[str, ...] = RECORD_FIELDS, ok: str | None = "is_object") -> DataFrame:
+    """``df`` plus the typed ``fields`` of its ``raw`` column and, when ``ok``
+    is given, a flag column of that name telling whether ``raw`` is an object.
+
+    The record text is parsed once per row: the parsed struct is unpacked
+    through a one-element ``inline``. Reading the fields straight off
+    ``from_json`` lets the optimizer split it into one pruned parse per
+    field, which parses every record once per field instead.
+    """
+    flag = [is_object(F.col("raw")).alias(ok)] if ok else []
+    if len(fields) == 1:
+        return df.select("*", *flag, *parse_record(F.col("raw"), fields))
+    schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
+    out = df.select("*", *flag, F.inline(F.array(F.from_json(F.col("raw"), schema))))
+    for f in fields:
+        if f in COORDINATE_FIELDS:
+            out = out.withColumn(f, F.col(f).try_cast("double"))
+    return out
+
+
 def is_object(raw: Column) -> Column:
     """True when the text parses as a JSON object, else false (never null)."""
     return F.coalesce(F.json_object_keys(raw).isNotNull(), F.lit(False))
@@ -26,11 +47,8 @@ def record_keys(raw: Column) -> Column:
 
 
 def parse_record(raw: Column, fields: tuple[str, ...] = RECORD_FIELDS) -> list[Column]:
-    """Typed columns for ``fields`` of a JSON object record.
-
-    One ``from_json`` pass reads every field as text; Catalyst prunes the
-    schema to the fields a plan actually uses.
-    """
+    """Typed columns for ``fields`` of a JSON object record; meant for one
+    field or a few (see ``with_fields`` for whole records)."""
     parsed = F.from_json(raw, raw_text_schema())
     out = []
     for f in fields:

@@ -36,6 +36,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return configured
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Used where one parsed input feeds several branches of a job (checks and
+    the diff that follows them), so the landed text is scanned and parsed
+    once; it also cuts the lineage, so a lost executor recomputes nothing
+    upstream of this point.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def lake_root(spark: SparkSession, root: str | None = None) -> str:
     """The lake root to use: the argument, the session setting, or a folder
     under the shared checkpoint directory."""

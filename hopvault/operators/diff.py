@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hopvault.functions.records import is_object, parse_record
+from hopvault.functions.records import with_fields
 from hopvault.sources.landing import POSITION, snapshot_files
 from hopvault.schema import (
     CHANGE_DELETED,
@@ -62,7 +62,7 @@ def keyed_rows(files: DataFrame, by_day: bool = False) -> DataFrame:
     record fold on the map side.
     """
     day = ["snapshot_date"] if by_day else []
-    parsed = files.select(*day, *POSITION, is_object(F.col("raw")).alias("ok"), *parse_record(F.col("raw")))
+    parsed = with_fields(files.select(*day, *POSITION, "raw"), ok="ok")
     rest = [c for c in RECORD_FIELDS if c != KEY]
     grouped = parsed.groupBy(*day, F.when(F.col("ok"), F.col(KEY)).alias(KEY)).agg(
         F.min(F.struct(*POSITION, *rest)).alias("first"),

@@ -59,28 +59,44 @@ def record_differs(a: str, b: str) -> Column:
 
 def changes(linked: DataFrame) -> DataFrame:
     """One row per (snapshot_date, id) that changed since the previous day:
-    snapshot_date, id, previous_date, change_type, old and new records."""
-    on_both = F.col("prev_seen") == F.col("prev_day")
-    present = linked.where(F.col("prev_day").isNotNull()).select(
-        "snapshot_date",
-        KEY,
-        F.col("prev_day").alias("previous_date"),
-        F.when(~F.coalesce(on_both, F.lit(False)), F.lit(CHANGE_INSERTED))
-        .when(record_differs("prev_rec", "rec"), F.lit(CHANGE_UPDATED))
-        .alias("change_type"),
-        F.when(F.coalesce(on_both, F.lit(False)), F.col("prev_rec")).alias("old"),
-        F.col("rec").alias("new"),
+    snapshot_date, id, previous_date, change_type, old and new records.
+
+    Each view row yields at most two events in one pass: its own change
+    against the previous day, and its deletion on the next day when the id
+    is absent there.
+    """
+    on_both = F.coalesce(F.col("prev_seen") == F.col("prev_day"), F.lit(False))
+    rec_type = linked.schema["rec"].dataType
+    own = F.when(
+        F.col("prev_day").isNotNull() & (~on_both | record_differs("prev_rec", "rec")),
+        F.struct(
+            F.col("snapshot_date").alias("snapshot_date"),
+            F.col("prev_day").alias("previous_date"),
+            F.when(on_both, F.lit(CHANGE_UPDATED)).otherwise(F.lit(CHANGE_INSERTED)).alias("change_type"),
+            F.when(on_both, F.col("prev_rec")).alias("old"),
+            F.col("rec").alias("new"),
+        ),
     )
     gone = F.col("next_day").isNotNull() & (F.col("next_seen").isNull() | (F.col("next_seen") != F.col("next_day")))
-    deleted = linked.where(gone).select(
-        F.col("next_day").alias("snapshot_date"),
+    deletion = F.when(
+        gone,
+        F.struct(
+            F.col("next_day").alias("snapshot_date"),
+            F.col("snapshot_date").alias("previous_date"),
+            F.lit(CHANGE_DELETED).alias("change_type"),
+            F.col("rec").alias("old"),
+            F.lit(None).cast(rec_type).alias("new"),
+        ),
+    )
+    events = linked.select(KEY, F.explode(F.array_compact(F.array(own, deletion))).alias("e"))
+    return events.select(
+        F.col("e.snapshot_date").alias("snapshot_date"),
         KEY,
-        F.col("snapshot_date").alias("previous_date"),
-        F.lit(CHANGE_DELETED).alias("change_type"),
-        F.col("rec").alias("old"),
-        F.lit(None).cast(linked.schema["rec"].dataType).alias("new"),
+        F.col("e.previous_date").alias("previous_date"),
+        F.col("e.change_type").alias("change_type"),
+        F.col("e.old").alias("old"),
+        F.col("e.new").alias("new"),
     )
-    return present.where(F.col("change_type").isNotNull()).unionByName(deleted)
 
 
 def pairs(linked: DataFrame) -> DataFrame:

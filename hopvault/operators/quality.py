@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hopvault.functions.records import is_object, parse_record, record_keys
+from hopvault.functions.records import is_object, record_keys, with_fields
+from hopvault.lake import materialize
 from hopvault.schema import BREWERY_TYPES, RECORD_FIELDS, REQUIRED_TEXT_FIELDS
 from hopvault.sources.landing import POSITION
 
@@ -36,7 +37,7 @@ def is_string_in(variant: Column, field: str) -> Column:
 
 def with_checks_input(rows: DataFrame, fields: tuple[str, ...] = RECORD_FIELDS) -> DataFrame:
     """Add ``ok`` (is a JSON object) and typed ``fields`` to snapshot rows."""
-    return rows.select("*", is_object(F.col("raw")).alias("ok"), *parse_record(F.col("raw"), fields))
+    return with_fields(rows, fields, ok="ok")
 
 
 def missing_keys(rows: DataFrame) -> DataFrame:
@@ -136,12 +137,8 @@ def gate_report(rows: DataFrame, totals: DataFrame) -> DataFrame:
     ``rows`` are distinct snapshot rows of any number of days; ``totals`` the
     announced totals per (run_date, feed_id).
     """
-    parsed = rows.select(
-        "snapshot_date",
-        *POSITION,
-        "raw",
-        is_object(F.col("raw")).alias("ok"),
-        *parse_record(F.col("raw"), ("id", "name", "brewery_type")),
+    parsed = materialize(
+        with_fields(rows.select("snapshot_date", *POSITION, "raw"), ("id", "name", "brewery_type"), ok="ok")
     )
     first = F.min_by(F.col("raw"), F.struct(*POSITION))
     base = parsed.groupBy("snapshot_date").agg(
@@ -176,7 +173,7 @@ def gate_report(rows: DataFrame, totals: DataFrame) -> DataFrame:
     joined = (
         base.join(distinct_ids, "snapshot_date", "left")
         .join(domain, "snapshot_date", "left")
-        .join(day_announced(rows, totals), "snapshot_date", "left")
+        .join(day_announced(parsed, totals), "snapshot_date", "left")
     )
     empty = F.col("rows") == 0
     values = {
@@ -212,10 +209,13 @@ class GateFailure(RuntimeError):
 
 
 def enforce(report: DataFrame) -> None:
-    """Raise ``GateFailure`` naming the first failing check of each day."""
-    failed = report.where(F.col("first_failure").isNotNull()).select("snapshot_date", "first_failure").distinct()
-    rows = failed.orderBy("snapshot_date").limit(20).collect()
+    """Raise ``GateFailure`` naming the first failing check (of each day,
+    when the report covers several)."""
+    day = ["snapshot_date"] if "snapshot_date" in report.columns else []
+    failed = report.where(F.col("first_failure").isNotNull()).select(*day, "first_failure").distinct()
+    rows = failed.orderBy(*day, "first_failure").limit(20).collect()
     if rows:
         raise GateFailure(
-            "landing checks failed: " + ", ".join(f"{r['snapshot_date']}: {r['first_failure']}" for r in rows)
+            "landing checks failed: "
+            + ", ".join((f"{r['snapshot_date']}: " if day else "") + r["first_failure"] for r in rows)
         )

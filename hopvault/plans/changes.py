@@ -27,7 +27,8 @@ from hopvault.schema import (
     KEY,
     RECORD_FIELDS,
 )
-from hopvault.sources.landing import latest_snapshot_day, read_landing
+from hopvault.lake import materialize
+from hopvault.sources.landing import latest_snapshot_day, read_landing, snapshot_files
 
 
 def resolve_days(landing: DataFrame, current, baseline) -> tuple[dt.date, dt.date]:
@@ -36,9 +37,14 @@ def resolve_days(landing: DataFrame, current, baseline) -> tuple[dt.date, dt.dat
 
 
 def diff_of(landing: DataFrame, current: dt.date, baseline: dt.date) -> DataFrame:
-    """Checked diff rows of two days of ``landing``."""
-    old = D.require_diffable(D.keyed_snapshot(landing, baseline), baseline)
-    new = D.require_diffable(D.keyed_snapshot(landing, current), current)
+    """Checked diff rows of two days of ``landing``.
+
+    Both days are parsed and keyed in one pass and materialized; the checks
+    and the diff then read the keyed records instead of the landed text.
+    """
+    keyed = materialize(D.keyed_rows(snapshot_files(landing, {current, baseline}), by_day=True))
+    old = D.require_diffable(keyed.where(F.col("snapshot_date") == F.lit(baseline)).drop("snapshot_date"), baseline)
+    new = D.require_diffable(keyed.where(F.col("snapshot_date") == F.lit(current)).drop("snapshot_date"), current)
     return D.diff_records(old, new)
 
 

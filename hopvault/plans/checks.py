@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopvault.functions.dates import as_date
-from hopvault.functions.records import is_object, parse_record
+from hopvault.functions.records import with_fields
 from hopvault.lake import job_root, write_table
 from hopvault.operators import quality as Q
 from hopvault.plans import sql
@@ -78,7 +78,7 @@ def quarantine_split(rows: DataFrame) -> DataFrame:
     id, an aggregate that folds partially; a dominant id is handled by the
     skew-aware join rather than by one task holding all of its rows.
     """
-    parsed = rows.select("*", is_object(F.col("raw")).alias("ok"), *parse_record(F.col("raw")))
+    parsed = with_fields(rows, ok="ok")
     keyed = parsed.where(F.col("ok") & F.col("id").isNotNull())
     firsts = keyed.groupBy("id").agg(F.min(F.struct(*POSITION)).alias("first_pos"))
     marked = parsed.join(firsts, "id", "left")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopvault.functions.dates import as_date, snapshot_date_of, snapshot_file_name
-from hopvault.functions.records import is_object, parse_record
+from hopvault.functions.records import with_fields
 from hopvault.schema import BASELINE_DAY, RECORD_FIELDS
 
 POSITION = ("feed_id", "page", "pos")
@@ -79,7 +79,7 @@ def snapshot_rows(
 
 def parse_rows(rows: DataFrame, fields: tuple[str, ...] = RECORD_FIELDS) -> DataFrame:
     """Add ``is_object`` and the typed fields to rows carrying ``raw``."""
-    return rows.select("*", is_object(F.col("raw")).alias("is_object"), *parse_record(F.col("raw"), fields))
+    return with_fields(rows, fields)
 
 
 def typed_rows(rows: DataFrame, fields: tuple[str, ...] = RECORD_FIELDS) -> DataFrame:
@@ -105,12 +105,8 @@ def daily_view(
     """
     extra = extra or {}
     files = snapshot_files(landing, days, include_baseline, since)
-    parsed = files.select(
-        "snapshot_date",
-        *POSITION,
-        is_object(F.col("raw")).alias("is_object"),
-        *parse_record(F.col("raw")),
-        *[c.alias(n) for n, c in extra.items()],
+    parsed = with_fields(
+        files.select("snapshot_date", *POSITION, "raw", *[c.alias(n) for n, c in extra.items()])
     ).where(F.col("is_object") & F.col("id").isNotNull())
     rest = [c for c in RECORD_FIELDS if c != "id"] + list(extra)
     first = F.min(F.struct(*POSITION, *rest)).alias("r")
