@@ -1,0 +1,67 @@
+"""Frequent items with a bounded-memory, mergeable summary.
+
+Every task keeps at most ``k`` counters for the items it reads (the
+Misra-Gries summary, applied batch by batch to Arrow batches): when more
+than ``k`` items are counted, the (k+1)-th largest count is subtracted from
+all counters and the ones left at zero or below are dropped. Each task's
+counts then undercount by at most n_task / (k + 1). The per-task summaries
+are summed by item, so an estimate undercounts by at most N / (k + 1) over
+all N rows. Memory per task is bounded by ``k`` plus one Arrow batch,
+whatever the number of distinct items.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def reduce_counters(counts: dict, k: int) -> dict:
+    """Keep at most ``k`` counters, subtracting the (k+1)-th largest count."""
+    if len(counts) <= k:
+        return counts
+    cut = sorted(counts.values(), reverse=True)[k]
+    return {item: c - cut for item, c in counts.items() if c > cut}
+
+
+def _summarize(item_cols: list[str], k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict = {}
+        rows = 0
+        for pdf in batches:
+            rows += len(pdf)
+            present = pdf.dropna(subset=item_cols)
+            if len(present):
+                for item, c in present.groupby(item_cols, sort=False).size().items():
+                    key = item if isinstance(item, tuple) else (item,)
+                    counts[key] = counts.get(key, 0) + int(c)
+                counts = reduce_counters(counts, k)
+        out = {c: [key[i] for key in counts] for i, c in enumerate(item_cols)}
+        out["n"] = list(counts.values())
+        out["is_total"] = [False] * len(counts)
+        summary = pd.DataFrame(out)
+        total = pd.DataFrame({**{c: [None] for c in item_cols}, "n": [rows], "is_total": [True]})
+        yield pd.concat([summary, total], ignore_index=True)
+
+    return run
+
+
+def frequent_items(df: DataFrame, item_cols: list[str], share: float, k: int) -> DataFrame:
+    """Items whose estimated count reaches ``share`` of all rows, with their
+    estimate, from ``k`` counters per task. Rows with a null item count in
+    the total but are never items.
+
+    Items with true share at least ``share`` are always returned when
+    1 / (k + 1) is below the allowed slack; see the module notes.
+    """
+    schema = ", ".join(f"{c} string" for c in item_cols) + ", n bigint, is_total boolean"
+    summaries = df.select(*item_cols).mapInPandas(_summarize(item_cols, k), schema)
+    merged = summaries.groupBy("is_total", *item_cols).agg(F.sum("n").alias("n"))
+    everything = Window.partitionBy(F.lit(1))
+    with_total = merged.withColumn("total", F.sum(F.when(F.col("is_total"), F.col("n"))).over(everything))
+    return with_total.where(~F.col("is_total") & (F.col("n") >= F.col("total") * F.lit(share))).select(
+        *item_cols, F.col("n").alias("estimate"), "total"
+    )
