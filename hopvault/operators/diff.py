@@ -99,6 +99,17 @@ def day_problems(keyed: DataFrame) -> DataFrame:
     )
 
 
+def problems_by_day(keyed: DataFrame) -> dict[dt.date, SnapshotProblems]:
+    """What stops a diff, for every day of ``keyed_rows(by_day=True)`` in one
+    aggregation; one small row per day reaches the driver."""
+    rows = keyed.groupBy("snapshot_date").agg(
+        F.coalesce(F.sum("_unparseable"), F.lit(0)).alias("u"),
+        F.coalesce(F.sum("_null_ids"), F.lit(0)).alias("n"),
+        F.count_if(F.col("_copies") > 1).alias("r"),
+    ).collect()
+    return {r["snapshot_date"]: SnapshotProblems(r["snapshot_date"], int(r["u"]), int(r["n"]), int(r["r"])) for r in rows}
+
+
 def snapshot_problems(keyed: DataFrame, day: dt.date) -> SnapshotProblems:
     """Count what stops a diff; one small aggregate row reaches the driver."""
     row = keyed.agg(

@@ -43,9 +43,17 @@ def diff_of(landing: DataFrame, current: dt.date, baseline: dt.date) -> DataFram
     and the diff then read the keyed records instead of the landed text.
     """
     keyed = materialize(D.keyed_rows(snapshot_files(landing, {current, baseline}), by_day=True))
-    old = D.require_diffable(keyed.where(F.col("snapshot_date") == F.lit(baseline)).drop("snapshot_date"), baseline)
-    new = D.require_diffable(keyed.where(F.col("snapshot_date") == F.lit(current)).drop("snapshot_date"), current)
-    return D.diff_records(old, new)
+    problems = D.problems_by_day(keyed)
+    for day in (baseline, current):
+        found = problems.get(day)
+        if found is not None and not found.ok:
+            raise D.SnapshotError(found.describe())
+    records = keyed.where(F.col(KEY).isNotNull())
+
+    def side(day):
+        return records.where(F.col("snapshot_date") == F.lit(day)).select(*RECORD_FIELDS)
+
+    return D.diff_records(side(baseline), side(current))
 
 
 def load_diff(spark: SparkSession, source_dir: str, current=None, baseline=BASELINE_DAY) -> DataFrame:
