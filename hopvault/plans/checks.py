@@ -141,10 +141,10 @@ CHECK_NAME_NOT_NULL_SQL = (
     "count(*) FILTER (WHERE ok AND name = '') AS empty_names FROM q GROUP BY 1"
 )
 _TOTALS = (
-    "t AS (SELECT run_date, feed_id, arg_max(CASE WHEN regexp_full_match(json_extract_string(body, '$.total'), "
-    "'[0-9]+') THEN CAST(json_extract_string(body, '$.total') AS BIGINT) END, requested_at) "
+    "t AS (SELECT run_date, feed_id, arg_max(CASE WHEN regexp_full_match(try(json_extract_string(body, '$.total')), "
+    "'[0-9]+') THEN CAST(try(json_extract_string(body, '$.total')) AS BIGINT) END, requested_at) "
     "FILTER (WHERE http_status = 200 AND try(json_type(body)) = 'OBJECT' AND "
-    "regexp_full_match(json_extract_string(body, '$.total'), '[0-9]+')) AS announced "
+    "regexp_full_match(try(json_extract_string(body, '$.total')), '[0-9]+')) AS announced "
     "FROM api_meta GROUP BY 1, 2)"
 )
 CHECK_ROW_COUNT_SQL = (
@@ -174,3 +174,38 @@ QUARANTINE_BAD_RECORDS_SQL = (
     "THEN 'unknown_type' WHEN name IS NULL THEN 'null_name' END AS reason FROM w) "
     "SELECT * FROM x WHERE reason IS NOT NULL"
 )
+
+_FIRST_KEYS = "[" + ", ".join(f"'{k}'" for k in RECORD_FIELDS) + "]"
+_FIRST_TYPES = " + ".join(
+    f"CASE WHEN coalesce(CASE WHEN {sql.IS_OBJECT} THEN json_type(raw, '$.{f}') END, 'x') = 'VARCHAR' THEN 0 ELSE 1 END"
+    for f in REQUIRED_TEXT_FIELDS
+)
+LANDING_QUALITY_GATE_SQL = (
+    f"WITH r AS (SELECT DISTINCT feed_id, page, pos, raw FROM landing_records WHERE file_name = {sql.LATEST_FILE}), "
+    f"p AS (SELECT *, {sql.IS_OBJECT} AS ok FROM r), "
+    "q AS (SELECT *, CASE WHEN ok THEN json_extract_string(raw, '$.id') END AS id, "
+    "CASE WHEN ok THEN json_extract_string(raw, '$.name') END AS name, "
+    "CASE WHEN ok THEN json_extract_string(raw, '$.brewery_type') END AS t FROM p), "
+    "f AS (SELECT raw FROM r ORDER BY feed_id, page, pos LIMIT 1), "
+    f"allowed(t) AS (VALUES {_LABELS}), " + _TOTALS + ", "
+    f"day AS (SELECT CAST({sql.SNAPSHOT_DATE.replace('file_name', sql.LATEST_FILE)} AS DATE) AS d), "
+    "fe AS (SELECT DISTINCT feed_id FROM r), "
+    "ann AS (SELECT CASE WHEN count(*) FILTER (WHERE t.announced IS NULL) = 0 THEN "
+    "(SELECT coalesce(sum(announced), 0) FROM t WHERE run_date = (SELECT d FROM day)) END AS a "
+    "FROM fe LEFT JOIN t ON t.feed_id = fe.feed_id AND t.run_date = (SELECT d FROM day)), "
+    "c AS ("
+    "SELECT 1 AS check_order, 'payload_array' AS \"check\", CAST(NULL AS VARCHAR) AS \"column\", "
+    "(SELECT count(*) FILTER (WHERE NOT ok) FROM p) AS violations "
+    "UNION ALL SELECT 2, 'required_keys', NULL, coalesce((SELECT 16 - len(list_intersect("
+    f"coalesce(CASE WHEN {sql.IS_OBJECT} THEN json_keys(raw) END, []), {_FIRST_KEYS})) FROM f), 0) "
+    f"UNION ALL SELECT 3, 'field_types', NULL, coalesce((SELECT {_FIRST_TYPES} FROM f), 0) "
+    "UNION ALL SELECT 4, 'unique_key', 'id', (SELECT count(id) - count(DISTINCT id) FROM q) "
+    "UNION ALL SELECT 5, 'type_domain', 'brewery_type', (SELECT count(*) FROM (SELECT DISTINCT t FROM q WHERE ok) x "
+    "WHERE t IS NULL OR t NOT IN (SELECT t FROM allowed)) + (SELECT count(*) FROM allowed a "
+    "WHERE a.t NOT IN (SELECT t FROM q WHERE ok AND t IS NOT NULL)) "
+    "UNION ALL SELECT 6, 'row_count', NULL, (SELECT abs(count(*) - (SELECT a FROM ann)) FROM r) "
+    "UNION ALL SELECT 7, 'name_not_null', 'name', (SELECT count(*) FILTER (WHERE ok AND name IS NULL) FROM q)) "
+    "SELECT check_order, \"check\", \"column\", violations, coalesce(violations = 0, false) AS passed, "
+    "(SELECT \"check\" FROM c c2 WHERE NOT coalesce(c2.violations = 0, false) ORDER BY check_order LIMIT 1) "
+    "AS first_failure FROM c"
+)

@@ -204,8 +204,8 @@ def api_to_landing(spark: SparkSession, source_dir: str, run_date=None, lake_roo
 
 PAGE_PLAN_SQL = (
     "SELECT run_date, feed_id, announced, CAST(ceil(announced / 50) AS BIGINT) AS pages FROM ("
-    "SELECT run_date, feed_id, arg_max(CASE WHEN regexp_full_match(json_extract_string(body, '$.total'), '[0-9]+') "
-    "THEN CAST(json_extract_string(body, '$.total') AS BIGINT) END, CASE WHEN http_status = 200 AND "
-    "try(json_type(body)) = 'OBJECT' AND regexp_full_match(json_extract_string(body, '$.total'), '[0-9]+') "
+    "SELECT run_date, feed_id, arg_max(CASE WHEN regexp_full_match(try(json_extract_string(body, '$.total')), '[0-9]+') "
+    "THEN CAST(try(json_extract_string(body, '$.total')) AS BIGINT) END, CASE WHEN http_status = 200 AND "
+    "try(json_type(body)) = 'OBJECT' AND regexp_full_match(try(json_extract_string(body, '$.total')), '[0-9]+') "
     "THEN requested_at END) AS announced FROM api_meta GROUP BY 1, 2)"
 )

@@ -130,3 +130,13 @@ def test_type_model_beats_majority_on_held_out_rows(spark):
     accuracy = (scored.brewery_type == scored.predicted_type).mean()
     majority = scored.brewery_type.value_counts(normalize=True).max()
     assert accuracy > 0.9 > majority
+
+
+def test_frequent_cities_against_exact_shares(spark, sf01):
+    got = {(r.country, r.city): r.approx_records for r in approx.approx_frequent_cities(spark, sf01).collect()}
+    _, exact = duckdb_rows(sf01, approx.EXACT_CITY_COUNTS_SQL)
+    for country, city, records, total in exact:
+        if records >= 0.01 * total:
+            assert abs(got[(country, city)] - records) <= 0.001 * total
+        elif records < 0.009 * total:
+            assert (country, city) not in got

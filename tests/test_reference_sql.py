@@ -35,6 +35,7 @@ CASES = [
     (checks.check_row_count, checks.CHECK_ROW_COUNT_SQL),
     (checks.check_name_not_null, checks.CHECK_NAME_NOT_NULL_SQL),
     (checks.quarantine_bad_records, checks.QUARANTINE_BAD_RECORDS_SQL),
+    (checks.landing_quality_gate, checks.LANDING_QUALITY_GATE_SQL),
     (fetch.page_plan, fetch.PAGE_PLAN_SQL),
     (history.change_log_history, history.CHANGE_LOG_HISTORY_SQL),
     (history.brewery_history_scd2, history.BREWERY_HISTORY_SCD2_SQL),
