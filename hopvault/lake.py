@@ -73,8 +73,22 @@ def job_root(spark: SparkSession, job: str, root: str | None = None, **params: o
     return "/".join(parts)
 
 
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+def clustered_for(df: DataFrame, partition_by: tuple[str, ...], order_by: tuple[str, ...]) -> DataFrame:
+    """Range-partition rows by the partition columns and a finer key before a
+    partitioned write: each task then writes one or two partition folders
+    instead of one small file per folder, and a dominant partition value is
+    spread over as many tasks as its share of the rows (the ranges are cut
+    from a sample), so no task writes all of it."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(parts, *partition_by, *order_by)
+
+
+def write_table(
+    df: DataFrame, path: str, partition_by: tuple[str, ...] = (), order_by: tuple[str, ...] = ()
+) -> None:
     """Replace the table at ``path`` (static overwrite: every old partition goes)."""
+    if partition_by and order_by:
+        df = clustered_for(df, partition_by, order_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -68,6 +68,15 @@ def landing_quality_gate(spark: SparkSession, source_dir: str, day=None) -> Data
     return report.select("check_order", "check", "column", "violations", "passed", "first_failure")
 
 
+def landing_gate_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The seven landing checks for every landed snapshot day (the fixed
+    baseline excluded) in one job: which day would pass the gate, and which
+    check stops each failing day."""
+    rows = snapshot_rows(read_landing(spark, source_dir), include_baseline=False)
+    report = Q.gate_report(rows, announced_totals(read_meta(spark, source_dir)))
+    return report.select("snapshot_date", "check_order", "check", "column", "violations", "passed", "first_failure")
+
+
 QUARANTINE_REASONS = ("not_json", "null_id", "duplicate_id", "unknown_type", "null_name")
 
 

@@ -85,7 +85,7 @@ def write_silver(spark: SparkSession, bronze: DataFrame, paths: LayerPaths) -> N
     """Split bronze into the star. Unknown labels stop the job before anything
     is written."""
     S.require_known_labels(bronze)
-    write_table(S.fact_table(bronze), paths.fact, partition_by=("country",))
+    write_table(S.fact_table(bronze), paths.fact, partition_by=("country",), order_by=("id",))
     write_table(S.type_dimension(spark).coalesce(1), paths.type_dim)
     write_table(S.address_dimension(bronze), paths.address_dim)
     write_table(S.additional_dimension(bronze), paths.additional_dim)

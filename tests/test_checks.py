@@ -122,3 +122,16 @@ def test_quarantine_reasons(spark, tmp_path):
     folder = write_tables(spark, str(tmp_path / "q"), landing=landing_rows(FILE, recs))
     got = {r.pos: r.reason for r in checks.quarantine_bad_records(spark, folder, DAY, lake_root=str(tmp_path / "l")).collect()}
     assert got == {1: "not_json", 2: "null_id", 3: "duplicate_id", 4: "unknown_type", 5: "null_name"}
+
+
+def test_gate_history_agrees_with_the_day_gate(spark, sf001):
+    history = checks.landing_gate_history(spark, sf001)
+    days = [r[0] for r in history.select("snapshot_date").distinct().collect()]
+    assert len(days) == 10
+    for day in (min(days), max(days)):
+        one = {r.check_order: (r.violations, r.first_failure) for r in checks.landing_quality_gate(spark, sf001, day).collect()}
+        many = {
+            r.check_order: (r.violations, r.first_failure)
+            for r in history.where(history.snapshot_date == day).collect()
+        }
+        assert one == many

@@ -65,3 +65,17 @@ CASES = [
 @pytest.mark.parametrize("job,statement", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf01, job, statement):
     assert_same(job(spark, sf01), sf01, statement)
+
+
+ODD_CASES = [c for c in CASES if c[0].__name__ in {
+    "snapshot_diff", "landing_quality_gate", "change_log_history", "column_profile", "check_type_domain",
+    "landing_file_audit", "sorted_rows", "silver_to_gold",
+}]
+
+
+@pytest.mark.parametrize("job,statement", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_matches_reference_sql_on_odd_tables(spark, job, statement):
+    import os
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert_same(job(spark, odd), odd, statement)
