@@ -85,12 +85,16 @@ def quarantine_split(rows: DataFrame) -> DataFrame:
 
     A repeated id is found by joining each row to the lowest position of its
     id, an aggregate that folds partially; a dominant id is handled by the
-    skew-aware join rather than by one task holding all of its rows.
+    skew-aware join rather than by one task holding all of its rows. Rows
+    without an id never enter the join, so they cannot pile up in the one
+    partition that null keys hash to.
     """
     parsed = with_fields(rows, ok="ok")
-    keyed = parsed.where(F.col("ok") & F.col("id").isNotNull())
+    has_id = F.col("ok") & F.col("id").isNotNull()
+    keyed = parsed.where(has_id)
     firsts = keyed.groupBy("id").agg(F.min(F.struct(*POSITION)).alias("first_pos"))
-    marked = parsed.join(firsts, "id", "left")
+    unkeyed = parsed.where(~has_id).withColumn("first_pos", F.lit(None).cast(firsts.schema["first_pos"].dataType))
+    marked = keyed.join(firsts, "id").unionByName(unkeyed)
     reason = (
         F.when(~F.col("ok"), F.lit("not_json"))
         .when(F.col("id").isNull(), F.lit("null_id"))

@@ -27,14 +27,14 @@ def with_text(df: DataFrame) -> DataFrame:
     return df.withColumn("text", F.lower(F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("")) for c in TEXT_FIELDS_FOR_TYPE])))
 
 
-def type_pipeline(features: int = 1 << 16, reg: float = 0.02) -> Pipeline:
+def type_pipeline(features: int = 1 << 15, reg: float = 0.02) -> Pipeline:
     """Tokens of the text, hashed term counts, IDF, multinomial regression."""
     return Pipeline(
         stages=[
             RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\W+", minTokenLength=2),
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=features),
             IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=60, regParam=reg, family="multinomial"),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=reg, family="multinomial"),
         ]
     )
 
