@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hopvault.lake import materialize
 from hopvault.schema import BREWERY_TYPES, KEY
 from hopvault.sources.landing import daily_view, read_landing
 
@@ -69,7 +70,7 @@ def brewery_type_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted type labels for every landed record (day and id) whose label
     is unknown or null, with the model's confidence."""
     views = daily_view(read_landing(spark, source_dir))
-    model = fit_type_model(training_rows(views))
+    model = fit_type_model(materialize(training_rows(views)))
     unknown = with_text(views.where(F.col("brewery_type").isNull() | ~F.col("brewery_type").isin(*BREWERY_TYPES)))
     served = unknown.withColumnRenamed("brewery_type", "served_type")
     predicted = predict_types(model, served)
