@@ -209,3 +209,48 @@ PAGE_PLAN_SQL = (
     "try(json_type(body)) = 'OBJECT' AND regexp_full_match(try(json_extract_string(body, '$.total')), '[0-9]+') "
     "THEN requested_at END) AS announced FROM api_meta GROUP BY 1, 2)"
 )
+
+
+# Reference SQL (DuckDB).
+_GOOD = "(http_status = 200 AND coalesce(try(json_type(body)), 'x') = 'ARRAY')"
+_TOTALS_SQL = (
+    "t AS (SELECT run_date, feed_id, arg_max(CAST(try(json_extract_string(body, '$.total')) AS BIGINT), "
+    "requested_at) FILTER (WHERE http_status = 200 AND try(json_type(body)) = 'OBJECT' AND "
+    "regexp_full_match(try(json_extract_string(body, '$.total')), '[0-9]+')) AS announced FROM api_meta GROUP BY 1, 2)"
+)
+FETCH_RETRY_REPORT_SQL = (
+    f"WITH {_TOTALS_SQL}, g AS (SELECT *, {_GOOD} AS good FROM api_pages), "
+    "pg AS (SELECT run_date, feed_id, page, count(*) AS requests, count(*) FILTER (WHERE NOT good) AS bad, "
+    "bool_or(good) AS recovered, arg_max(CASE WHEN good THEN json_array_length(body) END, (requested_at, fetch_id)) "
+    "FILTER (WHERE good) AS records, min(requested_at) AS first, max(requested_at) AS last FROM g GROUP BY 1, 2, 3) "
+    "SELECT pg.run_date, pg.feed_id, sum(requests)::BIGINT AS requests, sum(bad)::BIGINT AS bad_requests, "
+    "count(*) AS pages, count(*) FILTER (WHERE requests > 1) AS retried_pages, "
+    "count(*) FILTER (WHERE NOT recovered) AS unrecovered_pages, coalesce(sum(records), 0)::BIGINT AS records, "
+    "any_value(t.announced) AS announced, min(first) AS first_request, max(last) AS last_request "
+    "FROM pg LEFT JOIN t ON t.run_date = pg.run_date AND t.feed_id = pg.feed_id GROUP BY 1, 2"
+)
+PAGE_SHIFT_ANOMALIES_SQL = (
+    f"WITH {_TOTALS_SQL}, r AS (SELECT DISTINCT CAST(strptime(left(file_name, 8), '%Y%m%d') AS DATE) AS snapshot_date, "
+    "feed_id, page, pos, raw FROM landing_records WHERE regexp_full_match(file_name, '[0-9]{8}_data\\.json') "
+    "AND try_strptime(left(file_name, 8), '%Y%m%d') IS NOT NULL AND file_name <> '19000101_data.json'), "
+    "q AS (SELECT snapshot_date, feed_id, CASE WHEN coalesce(try(json_type(raw)) = 'OBJECT', false) "
+    "THEN json_extract_string(raw, '$.id') END AS id FROM r), "
+    "c AS (SELECT snapshot_date, feed_id, id, count(*) AS n FROM q GROUP BY 1, 2, 3) "
+    "SELECT c.snapshot_date, c.feed_id, sum(n)::BIGINT AS rows, count(id) AS distinct_ids, "
+    "count(id) FILTER (WHERE n > 1) AS repeated_ids, any_value(t.announced) AS announced, "
+    "any_value(t.announced) - count(id) AS missing FROM c LEFT JOIN t ON t.run_date = c.snapshot_date "
+    "AND t.feed_id = c.feed_id GROUP BY 1, 2"
+)
+API_TO_LANDING_SQL = (
+    f"WITH {_TOTALS_SQL}, day AS (SELECT min(run_date) AS d FROM api_pages WHERE run_date > (SELECT "
+    "max(CAST(try_strptime(left(file_name, 8), '%Y%m%d') AS DATE)) FROM landing_records WHERE "
+    "regexp_full_match(file_name, '[0-9]{8}_data\\.json'))), "
+    "need AS (SELECT t.run_date, t.feed_id, CAST(p.page AS INTEGER) AS page FROM t, "
+    "range(1, CAST(ceil(t.announced / 50) AS BIGINT) + 1) p(page) WHERE t.run_date = (SELECT d FROM day)), "
+    f"content AS (SELECT run_date, feed_id, page, arg_max(body, (requested_at, fetch_id)) AS body FROM api_pages "
+    f"WHERE {_GOOD} AND run_date = (SELECT d FROM day) GROUP BY 1, 2, 3), "
+    "el AS (SELECT n.run_date, n.feed_id, n.page, unnest(CAST(json(c.body) AS JSON[])) AS raw, "
+    "unnest(range(CAST(json_array_length(c.body) AS BIGINT))) AS pos FROM need n JOIN content c USING "
+    "(run_date, feed_id, page)) SELECT run_date, feed_id, page, CAST(pos AS INTEGER) AS pos, CAST(raw AS VARCHAR) "
+    "AS raw FROM el"
+)

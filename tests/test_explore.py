@@ -80,3 +80,35 @@ def test_text_forms(spark):
         postal_pattern(F.col("postal")).alias("z"),
     ).first()
     assert row.c == "US " and row.h == "example.com" and row.p == "5551234567" and row.z == "AA9 9AA"
+
+
+def test_country_variants_against_python_case_folding(spark, sf01):
+    from hopvault.plans import scans
+    from hopvault.schema import LEFT_TRIM_CHARS
+    from hopvault.sources.landing import read_landing, snapshot_rows, typed_rows
+
+    got = {r.normalized: (list(r.variants), r.records) for r in scans.country_spelling_variants(spark, sf01).collect()}
+    rows = typed_rows(snapshot_rows(read_landing(spark, sf01)), ("country",)).toPandas()["country"].dropna()
+    spaces = set(LEFT_TRIM_CHARS)
+
+    def normal(text):
+        parts, word = [], ""
+        for ch in text:
+            if ch in spaces:
+                if word:
+                    parts.append(word)
+                word = ""
+            else:
+                word += ch
+        if word:
+            parts.append(word)
+        return " ".join(parts).casefold()
+
+    counts = rows.value_counts()
+    groups = {}
+    for value, n in counts.items():
+        key = normal(value)
+        variants, total = groups.get(key, ([], 0))
+        groups[key] = (variants + [value], total + n)
+    expected = {k: (sorted(v, key=lambda s: s.encode("utf-8")), n) for k, (v, n) in groups.items() if len(v) >= 2}
+    assert got == expected

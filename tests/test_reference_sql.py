@@ -37,6 +37,8 @@ CASES = [
     (checks.quarantine_bad_records, checks.QUARANTINE_BAD_RECORDS_SQL),
     (checks.landing_quality_gate, checks.LANDING_QUALITY_GATE_SQL),
     (fetch.page_plan, fetch.PAGE_PLAN_SQL),
+    (fetch.fetch_retry_report, fetch.FETCH_RETRY_REPORT_SQL),
+    (fetch.page_shift_anomalies, fetch.PAGE_SHIFT_ANOMALIES_SQL),
     (history.change_log_history, history.CHANGE_LOG_HISTORY_SQL),
     (history.brewery_history_scd2, history.BREWERY_HISTORY_SCD2_SQL),
     (history.record_lifetimes, history.RECORD_LIFETIMES_SQL),
@@ -79,3 +81,18 @@ def test_matches_reference_sql_on_odd_tables(spark, job, statement):
 
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_same(job(spark, odd), odd, statement)
+
+
+def test_landing_matches_reference_sql_by_json_value(spark, sf01, tmp_path):
+    import json
+
+    from oracle import duckdb_rows
+
+    got = fetch.api_to_landing(spark, sf01, lake_root=str(tmp_path))
+    names, expected = duckdb_rows(sf01, fetch.API_TO_LANDING_SQL)
+    assert got.columns == names
+
+    def keyed(rows):
+        return sorted((str(r[0]), r[1], r[2], r[3], json.dumps(json.loads(r[4]), sort_keys=True)) for r in rows)
+
+    assert keyed(got.collect()) == keyed(expected)
