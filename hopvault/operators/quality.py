@@ -130,13 +130,17 @@ def row_counts(rows: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def gate_report(rows: DataFrame, totals: DataFrame) -> DataFrame:
+def gate_report(rows: DataFrame, totals: DataFrame, domain: str = "equal") -> DataFrame:
     """The seven landing checks per snapshot day, in order, with the first
     failing check of the day on every row.
 
     ``rows`` are distinct snapshot rows of any number of days; ``totals`` the
-    announced totals per (run_date, feed_id).
+    announced totals per (run_date, feed_id). With ``domain="equal"`` the
+    observed labels must be exactly the thirteen (a label never seen fails);
+    with ``domain="subset"`` only labels outside the thirteen fail.
     """
+    if domain not in ("equal", "subset"):
+        raise ValueError("domain must be 'equal' or 'subset'")
     parsed = materialize(
         with_fields(rows.select("snapshot_date", *POSITION, "raw"), ("id", "name", "brewery_type"), ok="ok")
     )
@@ -160,8 +164,11 @@ def gate_report(rows: DataFrame, totals: DataFrame) -> DataFrame:
     domain = labels.groupBy("snapshot_date").agg(
         (
             F.count_if(F.col("brewery_type").isNull() | ~allowed)
-            + F.lit(len(BREWERY_TYPES))
-            - F.count_if(F.coalesce(allowed, F.lit(False)))
+            + (
+                F.lit(len(BREWERY_TYPES)) - F.count_if(F.coalesce(allowed, F.lit(False)))
+                if domain == "equal"
+                else F.lit(0)
+            )
         ).alias("domain")
     )
     keys = record_keys(F.col("first_raw"))
@@ -181,7 +188,7 @@ def gate_report(rows: DataFrame, totals: DataFrame) -> DataFrame:
         2: F.when(empty, 0).otherwise(F.lit(len(RECORD_FIELDS)) - present),
         3: F.when(empty, 0).otherwise(wrong_types),
         4: F.col("keyed_rows") - F.coalesce(F.col("distinct_ids"), F.lit(0)),
-        5: F.coalesce(F.col("domain"), F.lit(len(BREWERY_TYPES))),
+        5: F.coalesce(F.col("domain"), F.lit(len(BREWERY_TYPES) if domain == "equal" else 0)),
         6: F.abs(F.col("rows") - F.col("announced")),
         7: F.col("null_names"),
     }

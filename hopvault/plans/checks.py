@@ -58,13 +58,14 @@ def check_name_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.name_nulls(snapshot_rows(read_landing(spark, source_dir)))
 
 
-def landing_quality_gate(spark: SparkSession, source_dir: str, day=None) -> DataFrame:
+def landing_quality_gate(spark: SparkSession, source_dir: str, day=None, domain: str = "equal") -> DataFrame:
     """The seven landing checks of one day in order; ``first_failure`` names
     the check that blocks the load (null when the day passes). Pass the
-    report to ``quality.enforce`` to stop a load."""
+    report to ``quality.enforce`` to stop a load. ``domain="subset"`` lets a
+    day that lacks some type labels pass the type check."""
     landing = read_landing(spark, source_dir)
     d = as_date(day) or latest_snapshot_day(landing)
-    report = Q.gate_report(snapshot_rows(landing, [d]), announced_totals(read_meta(spark, source_dir)))
+    report = Q.gate_report(snapshot_rows(landing, [d]), announced_totals(read_meta(spark, source_dir)), domain)
     return report.select("check_order", "check", "column", "violations", "passed", "first_failure")
 
 

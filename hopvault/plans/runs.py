@@ -42,6 +42,7 @@ def daily_run(
     baseline_mode: str = "fixed",
     lake_root: str | None = None,
     resume: bool = False,
+    domain: str = "equal",
 ) -> DataFrame:
     """Land a run day, gate it, and build bronze, silver and gold against the
     fixed or the previous baseline. Returns one row of change counts and the
@@ -69,8 +70,8 @@ def daily_run(
         day_dir = land_day(spark, source_dir, day, lake_root)
     landed = read_landed_day(spark, day_dir, day).withColumnRenamed("run_date", "snapshot_date")
     rows = landed.select("snapshot_date", "feed_id", "page", "pos", "raw").distinct()
-    report = Q.gate_report(rows, announced_totals(read_meta(spark, source_dir).where(F.col("run_date") == F.lit(day))))
-    Q.enforce(report)
+    totals = announced_totals(read_meta(spark, source_dir).where(F.col("run_date") == F.lit(day)))
+    Q.enforce(Q.gate_report(rows, totals, domain))
 
     if not (resume and table_exists(spark, paths.change_counts)):
         current = D.require_diffable(D.keyed_rows(landed), day)
@@ -163,7 +164,9 @@ def pair_counts(landing: DataFrame, pairs: list[tuple[dt.date, dt.date]]) -> Dat
     )
 
 
-def catch_up_runs(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+def catch_up_runs(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None, domain: str = "equal"
+) -> DataFrame:
     """Process every landed day in date order against the previous good day
     and return each day's gate outcome and change counts."""
     landing = read_landing(spark, source_dir)
@@ -177,7 +180,7 @@ def catch_up_runs(spark: SparkSession, source_dir: str, lake_root: str | None =
     pending = [d for d in all_days if d not in known]
     if pending:
         rows = snapshot_files(landing, pending).select("snapshot_date", "feed_id", "page", "pos", "raw").distinct()
-        report = Q.gate_report(rows, announced_totals(read_meta(spark, source_dir)))
+        report = Q.gate_report(rows, announced_totals(read_meta(spark, source_dir)), domain)
         failures = {
             r["snapshot_date"]: r["first_failure"]
             for r in report.select("snapshot_date", "first_failure").distinct().collect()

@@ -135,3 +135,13 @@ def test_gate_history_agrees_with_the_day_gate(spark, sf001):
             for r in history.where(history.snapshot_date == day).collect()
         }
         assert one == many
+
+
+def test_subset_domain_lets_missing_labels_pass(spark, tmp_path):
+    recs = one_per_type()[1:]
+    folder = write_tables(spark, str(tmp_path / "s"), landing=landing_rows(FILE, recs), meta=[meta_reply(DAY, 12)])
+    assert checks.landing_quality_gate(spark, folder, DAY).first().first_failure == "type_domain"
+    assert checks.landing_quality_gate(spark, folder, DAY, domain="subset").first().first_failure is None
+    recs[0]["brewery_type"] = "cidery"
+    folder = write_tables(spark, str(tmp_path / "u"), landing=landing_rows(FILE, recs), meta=[meta_reply(DAY, 12)])
+    assert checks.landing_quality_gate(spark, folder, DAY, domain="subset").first().first_failure == "type_domain"
