@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopvault.functions.dates import as_date
-from hopvault.lake import job_root, table_exists
+from hopvault.lake import job_root, materialize, table_exists
 from hopvault.operators import diff as D
 from hopvault.operators import quality as Q
 from hopvault.plans.fetch import default_run_date, land_day, read_landed_day
@@ -51,6 +51,7 @@ def daily_run(
     A failing check raises ``GateFailure`` before any bronze write. A rerun
     replaces the day's outputs; with ``resume`` the layers already complete
     for the day are kept and the run continues at the first missing one.
+    ``domain`` is the gate's type-check mode (see ``quality.gate_report``).
     """
     if baseline_mode not in BASELINE_MODES:
         raise ValueError(f"baseline_mode must be one of {BASELINE_MODES}")
@@ -74,11 +75,11 @@ def daily_run(
     Q.enforce(Q.gate_report(rows, totals, domain))
 
     if not (resume and table_exists(spark, paths.change_counts)):
-        current = D.require_diffable(D.keyed_rows(landed), day)
+        current = D.require_diffable(materialize(D.keyed_rows(landed)), day)
         if base_day is None:
             baseline = current.limit(0)
         else:
-            baseline = D.require_diffable(D.keyed_snapshot(landing, base_day), base_day)
+            baseline = D.require_diffable(materialize(D.keyed_snapshot(landing, base_day)), base_day)
         write_bronze(spark, D.diff_records(baseline, current), paths, day)
     if not (resume and table_exists(spark, paths.additional_dim)):
         write_silver(spark, spark.read.parquet(paths.bronze), paths)
