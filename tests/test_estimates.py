@@ -83,7 +83,11 @@ def union_find(edges):
             parent[max(a, b)] = min(a, b)
         else:
             by_key[key] = node
-    return {x: min(y for y in parent if find(y) == find(x)) for x in parent}
+    smallest = {}
+    for x in parent:
+        root = find(x)
+        smallest[root] = min(smallest.get(root, x), x)
+    return {x: smallest[find(x)] for x in parent}
 
 
 def test_components_match_union_find(spark):
@@ -140,3 +144,21 @@ def test_frequent_cities_against_exact_shares(spark, sf01):
             assert abs(got[(country, city)] - records) <= 0.001 * total
         elif records < 0.009 * total:
             assert (country, city) not in got
+
+
+def test_duplicate_listings_match_union_find_on_landed_data(spark, sf01):
+    from hopvault.functions.text import phone_digits, website_host
+    from hopvault.plans.profiles import day_view
+
+    view = day_view(spark, sf01).select(
+        "id", phone_digits(F.col("phone")).alias("phone"), website_host(F.col("website_url")).alias("host")
+    ).toPandas()
+    edges = [(r.id, "phone:" + r.phone) for r in view.itertuples() if r.phone and len(r.phone) >= 7]
+    edges += [(r.id, "host:" + r.host) for r in view.itertuples() if r.host]
+    labels = union_find(edges)
+    sizes = {}
+    for node, label in labels.items():
+        sizes[label] = sizes.get(label, 0) + 1
+    expected = {node: (label, sizes[label]) for node, label in labels.items() if sizes[label] >= 2}
+    got = {r.id: (r.cluster_id, r.cluster_size) for r in clusters.duplicate_listing_clusters(spark, sf01).collect()}
+    assert got == expected
