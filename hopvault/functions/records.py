@@ -37,8 +37,14 @@ def with_fields(df: DataFrame, fields: tuple[str, ...] = RECORD_FIELDS, ok: str
 
 
 def is_object(raw: Column) -> Column:
-    """True when the text parses as a JSON object, else false (never null)."""
-    return F.coalesce(F.json_object_keys(raw).isNotNull(), F.lit(False))
+    """True when the text parses as a JSON object, else false (never null).
+
+    ``json_object_keys`` stops reading after the object, so text with extra
+    characters after it would pass; requiring the text to end with the
+    closing brace (JSON whitespace allowed) rejects it.
+    """
+    ends_closed = raw.rlike(r"\}[ \t\r\n]*$")
+    return F.coalesce(F.json_object_keys(raw).isNotNull() & ends_closed, F.lit(False))
 
 
 def record_keys(raw: Column) -> Column:

@@ -42,7 +42,7 @@ def with_checks_input(rows: DataFrame, fields: tuple[str, ...] = RECORD_FIELDS)
 
 def missing_keys(rows: DataFrame) -> DataFrame:
     """(snapshot_date, key_name, missing): parseable rows lacking each key."""
-    keyed = rows.select("snapshot_date", record_keys(F.col("raw")).alias("keys"))
+    keyed = rows.select("snapshot_date", F.when(is_object(F.col("raw")), record_keys(F.col("raw"))).alias("keys"))
     aggs = [
         F.count_if(F.col("keys").isNotNull() & ~F.array_contains(F.col("keys"), F.lit(k))).alias(k)
         for k in RECORD_FIELDS
@@ -171,7 +171,7 @@ def gate_report(rows: DataFrame, totals: DataFrame, domain: str = "equal") -> Da
             )
         ).alias("domain")
     )
-    keys = record_keys(F.col("first_raw"))
+    keys = F.when(is_object(F.col("first_raw")), record_keys(F.col("first_raw")))
     present = F.size(F.array_intersect(F.coalesce(keys, F.array().cast("array<string>")), F.array(*[F.lit(k) for k in RECORD_FIELDS])))
     v = _variant(F.col("first_raw"))
     wrong_types = sum(

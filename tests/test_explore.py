@@ -112,3 +112,12 @@ def test_country_variants_against_python_case_folding(spark, sf01):
         groups[key] = (variants + [value], total + n)
     expected = {k: (sorted(v, key=lambda s: s.encode("utf-8")), n) for k, (v, n) in groups.items() if len(v) >= 2}
     assert got == expected
+
+
+def test_object_detection(spark):
+    from hopvault.functions.records import is_object
+
+    # made-up record texts: valid, cut off, trailing junk, array, empty object
+    texts = ['{"id": "a"}  ', '{"id": "a', '{"id": "a"} junk', "[1]", "{}"]
+    df = spark.createDataFrame([(t,) for t in texts], "raw string")
+    assert [r[0] for r in df.select(is_object(F.col("raw"))).collect()] == [True, False, False, False, True]
