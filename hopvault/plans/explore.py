@@ -79,10 +79,15 @@ def column_value_counts(spark: SparkSession, source_dir: str, day=None, column:
 def numeric_histogram(spark: SparkSession, source_dir: str, day=None, column: str = "longitude") -> DataFrame:
     """100 equal-width bins from the minimum to the maximum of a coordinate;
     a constant column is widened by 0.5 each way; the last bin holds the
-    maximum. Empty bins are listed with n = 0; no values give no rows."""
+    maximum. Empty bins are listed with n = 0; no values give no rows. Null
+    and NaN values are left out."""
     if column not in COORDINATE_FIELDS:
         raise ValueError(f"not a numeric column: {column!r}")
-    values = typed_day(spark, source_dir, day).select(F.col(column).alias("x")).where(F.col("x").isNotNull())
+    values = (
+        typed_day(spark, source_dir, day)
+        .select(F.col(column).alias("x"))
+        .where(F.col("x").isNotNull() & ~F.isnan(F.col("x")))
+    )
     bounds = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).first()
     if bounds["lo"] is None:
         return spark.createDataFrame([], "bin int, lo double, hi double, n bigint")

@@ -36,9 +36,13 @@ class MissingTotalError(RuntimeError):
     """A feed's meta request never returned a usable total."""
 
 
-def page_plan(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per (run_date, feed_id): the announced total and ceil(total / 50) pages."""
+def page_plan(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
+    """Per (run_date, feed_id): the announced total and ceil(total / 50)
+    pages; both null for a feed whose meta request never succeeded, or, with
+    ``strict``, ``MissingTotalError`` naming those feeds."""
     totals = announced_totals(read_meta(spark, source_dir))
+    if strict:
+        require_totals(totals)
     return totals.select("run_date", "feed_id", "announced", pages_needed(F.col("announced")).alias("pages"))
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopvault.functions.text import left_trim
-from hopvault.lake import job_root, write_table
+from hopvault.functions.dates import as_date
+from hopvault.lake import job_root, materialize, write_table
 from hopvault.operators import history as H
 from hopvault.plans import sql
 from hopvault.schema import CLOSED_TYPE, KEY, VALUE_FIELDS
@@ -37,6 +38,24 @@ def brewery_history_scd2(spark: SparkSession, source_dir: str, lake_root: str |
     return spark.read.parquet(path)
 
 
+def merge_history_day(spark: SparkSession, source_dir: str, day, lake_root: str | None = None) -> DataFrame:
+    """Merge one newly landed day into the stored version history: versions
+    of ids that changed or vanished are closed on ``day``, new versions open
+    from it, unchanged ids stay open. The merged history is materialized
+    before it replaces the stored table, since a table cannot be overwritten
+    while it is being read."""
+    d = as_date(day)
+    path = job_root(spark, "brewery_history", lake_root) + "/versions"
+    stored = spark.read.parquet(path)
+    latest = stored.agg(F.max("valid_from")).first()[0]
+    if latest is not None and d <= latest:
+        raise ValueError(f"day {d} is not after the latest version start {latest}")
+    view = daily_view(read_landing(spark, source_dir), [d]).drop("snapshot_date", "feed_id", "page", "pos")
+    merged = materialize(H.merge_day(stored, view, d))
+    write_table(merged, path)
+    return spark.read.parquet(path)
+
+
 def record_lifetimes(spark: SparkSession, source_dir: str) -> DataFrame:
     """First and last day each brewery appeared, days present, and gaps."""
     views = daily_view(read_landing(spark, source_dir), include_baseline=False)

@@ -9,7 +9,9 @@ not answer 200 with a JSON array fails the scan and names the page.
 Options: ``url`` (base URL), ``meta_path`` (default ``/meta``),
 ``page_param`` (default ``page``), ``per_page`` (default 50),
 ``pages_per_partition`` (default 20), ``max_partitions`` (default 64, to
-bound the load on the source) and ``timeout`` seconds (default 30).
+bound the load on the source), ``timeout`` seconds (default 30) and
+``pages`` (for example ``"3,7-9"``): fetch only those pages, to resume a run
+that stopped after landing the others.
 
 Usage::
 
@@ -50,6 +52,17 @@ def page_count(total: int, per_page: int) -> int:
     return math.ceil(total / per_page) if total > 0 else 0
 
 
+def parse_pages(text: str | None) -> set[int] | None:
+    """Pages named like ``"3,7-9"``; None means every page."""
+    if not text:
+        return None
+    pages: set[int] = set()
+    for part in text.split(","):
+        first, _, last = part.strip().partition("-")
+        pages.update(range(int(first), int(last or first) + 1))
+    return pages
+
+
 class PageRange(InputPartition):
     def __init__(self, first: int, last: int):
         super().__init__((first, last))
@@ -66,6 +79,7 @@ class PagedReader(DataSourceReader):
         self.per_partition = int(options.get("pages_per_partition", 20))
         self.max_partitions = int(options.get("max_partitions", 64))
         self.timeout = float(options.get("timeout", 30))
+        self.only = parse_pages(options.get("pages"))
 
     def announced_total(self) -> int:
         status, body = fetch_text(self.base + self.meta_path, self.timeout)
@@ -78,10 +92,15 @@ class PagedReader(DataSourceReader):
         if pages == 0:
             return []
         size = max(self.per_partition, math.ceil(pages / self.max_partitions))
-        return [PageRange(p, min(p + size - 1, pages)) for p in range(1, pages + 1, size)]
+        ranges = [PageRange(p, min(p + size - 1, pages)) for p in range(1, pages + 1, size)]
+        if self.only is None:
+            return ranges
+        return [r for r in ranges if any(r.first <= p <= r.last for p in self.only)]
 
     def read(self, partition: PageRange) -> Iterator[tuple]:
         for page in range(partition.first, partition.last + 1):
+            if self.only is not None and page not in self.only:
+                continue
             url = page_url(self.base, self.param, page, self.per_page)
             status, body = fetch_text(url, self.timeout)
             if status != 200:

@@ -145,3 +145,12 @@ def test_subset_domain_lets_missing_labels_pass(spark, tmp_path):
     recs[0]["brewery_type"] = "cidery"
     folder = write_tables(spark, str(tmp_path / "u"), landing=landing_rows(FILE, recs), meta=[meta_reply(DAY, 12)])
     assert checks.landing_quality_gate(spark, folder, DAY, domain="subset").first().first_failure == "type_domain"
+
+
+def test_strict_page_plan_names_feeds_without_a_total(spark, tmp_path):
+    meta = [meta_reply(DAY, 10, feed_id=1), (DAY, 2, dt.datetime(2026, 3, 1, 23, 0), 503, "<html>busy</html>")]
+    folder = write_tables(spark, str(tmp_path / "m"), meta=meta)
+    rows = {r.feed_id: r.pages for r in fetch.page_plan(spark, folder).collect()}
+    assert rows == {1: 1, 2: None}
+    with pytest.raises(fetch.MissingTotalError, match="feed 2"):
+        fetch.page_plan(spark, folder, strict=True)

@@ -43,3 +43,21 @@ def test_column_change_frequency_lists_all_fields(spark, sf001):
 
 def test_data_dir_is_from_environment(sf001):
     assert sf001.startswith(os.environ["TEST_DATA_DIR"])
+
+
+def test_merging_a_new_day_into_the_stored_history(spark, sf001, tmp_path):
+    import datetime as dt
+    import os
+
+    land = spark.read.parquet(os.path.join(sf001, "landing_records.parquet"))
+    early = str(tmp_path / "early")
+    land.where(F.col("file_name") < "20260310_data.json").write.parquet(os.path.join(early, "landing_records.parquet"))
+    root = str(tmp_path / "lake")
+    history.brewery_history_scd2(spark, early, lake_root=root)
+    merged = history.merge_history_day(spark, sf001, dt.date(2026, 3, 10), lake_root=root)
+    full = history.brewery_history_scd2(spark, sf001, lake_root=str(tmp_path / "full"))
+    assert normalized(spark_rows(merged.select(*full.columns))) == normalized(spark_rows(full))
+
+
+def test_data_dir_for_merge_is_from_environment(sf001):
+    assert sf001.endswith("sf0.001")

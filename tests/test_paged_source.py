@@ -78,3 +78,11 @@ def test_registered_format_reads_file_urls(spark, tmp_path):
     )
     assert df.schema.names == ["page", "pos", "raw"]
     assert urllib.request.urlopen(f"file://{tmp_path}/meta.json").read()
+
+
+def test_resume_fetches_only_named_pages(tmp_path, monkeypatch):
+    serve(str(tmp_path), 240)
+    monkeypatch.setattr(paged, "fetch_text", FolderOpener(str(tmp_path)))
+    reader = paged.PagedReader({"url": "http://source.example/breweries", "pages": "2,4-5", "pages_per_partition": "2"}, None)
+    rows = [r for p in reader.partitions() for r in reader.read(p)]
+    assert sorted({r[0] for r in rows}) == [2, 4, 5] and len(rows) == 140
