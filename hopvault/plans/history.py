@@ -91,6 +91,20 @@ def closures_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def reopenings_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day and trimmed country, breweries whose type changed from closed
+    to any other label (null excluded) since the previous landed day: the
+    counterpart of closures, to see directory entries coming back."""
+    reopening = H.pairs(_linked(spark, source_dir)).where(
+        (F.col("old.brewery_type") == F.lit(CLOSED_TYPE))
+        & F.col("new.brewery_type").isNotNull()
+        & (F.col("new.brewery_type") != F.lit(CLOSED_TYPE))
+    )
+    return reopening.groupBy("snapshot_date", left_trim(F.col("new.country")).alias("country")).agg(
+        F.count(F.lit(1)).alias("reopenings")
+    )
+
+
 def country_churn(spark: SparkSession, source_dir: str) -> DataFrame:
     """Inserted, deleted and updated breweries per day and trimmed country
     (the country of the current record, or of the vanished one)."""
@@ -163,6 +177,11 @@ CLOSURES_BY_COUNTRY_SQL = (
     _VIEWS + f"SELECT snapshot_date, {sql.left_trim('n_country')} AS country, count(*) AS closures FROM pairs "
     "WHERE old_id IS NOT NULL AND n_brewery_type = 'closed' AND o_brewery_type IS DISTINCT FROM 'closed' GROUP BY 1, 2"
 )
+REOPENINGS_BY_COUNTRY_SQL = (
+    _VIEWS + f"SELECT snapshot_date, {sql.left_trim('n_country')} AS country, count(*) AS reopenings FROM pairs "
+    "WHERE old_id IS NOT NULL AND o_brewery_type = 'closed' AND n_brewery_type IS NOT NULL "
+    "AND n_brewery_type <> 'closed' GROUP BY 1, 2"
+)
 COUNTRY_CHURN_SQL = (
     _VIEWS + ", ch AS (SELECT snapshot_date, n_country AS country, CASE WHEN old_id IS NULL THEN 'inserted' "
     f"ELSE 'updated' END AS t FROM pairs WHERE old_id IS NULL OR {_DIFFERS} "

@@ -44,6 +44,7 @@ CASES = [
     (history.record_lifetimes, history.RECORD_LIFETIMES_SQL),
     (history.type_transitions, history.TYPE_TRANSITIONS_SQL),
     (history.closures_by_country, history.CLOSURES_BY_COUNTRY_SQL),
+    (history.reopenings_by_country, history.REOPENINGS_BY_COUNTRY_SQL),
     (history.country_churn, history.COUNTRY_CHURN_SQL),
     (history.column_change_frequency, history.COLUMN_CHANGE_FREQUENCY_SQL),
     (history.gold_counts_history, history.GOLD_COUNTS_HISTORY_SQL),
