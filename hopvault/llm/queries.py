@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopvault.lake import lake_root
-from hopvault.llm import decontamination, packing, quality_model, quality_rules, sharding
+from hopvault.llm import decontamination, extraction, language, packing, quality_model, quality_rules, sharding
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -68,3 +68,16 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = packing.pack_documents(table(spark, source_dir, "documents"), tokenizer)
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predict every document's language; a quarter of the rows is held out."""
+    documents = table(spark, source_dir, "documents").select("doc_id", "text", "lang")
+    identified = language.identify_languages(documents, documents.where(remainder(4) != 2))
+    return identified.select("doc_id", (remainder(4) == 2).alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    extracted = extraction.extract_text(table(spark, source_dir, "pages"), ("page_id", "url"))
+    return extracted.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))

@@ -32,9 +32,9 @@ NOT_SPACE[[32, *range(9, 14)]] = False
 _powers = {}
 
 
-def result_schema(rows: DataFrame, columns: str) -> tuple[T.StructType, pa.Schema]:
-    """The first column of ``rows`` followed by ``columns``, for Spark and for Arrow."""
-    schema = T.StructType([rows.schema[0], *T.StructType.fromDDL(columns)])
+def result_schema(rows: DataFrame, columns: str, kept: int = 1) -> tuple[T.StructType, pa.Schema]:
+    """The first ``kept`` columns of ``rows``, then ``columns``, for Spark and for Arrow."""
+    schema = T.StructType([*rows.schema[:kept], *T.StructType.fromDDL(columns)])
     return schema, to_arrow_schema(schema)
 
 
