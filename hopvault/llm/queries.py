@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopvault.lake import lake_root
-from hopvault.llm import decontamination, extraction, language, packing, quality_model, quality_rules, sharding
+from hopvault.llm import decontamination, extraction, language, packing, quality_model, quality_rules, sharding, similar
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -81,3 +81,9 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Extract the main text of every web page."""
     extracted = extraction.extract_text(table(spark, source_dir, "pages"), ("page_id", "url"))
     return extracted.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
+
+
+def linked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group all documents that share nine tenths of their three-word shingles."""
+    found = similar.similar_documents(table(spark, source_dir, "documents"), shingle_words=3, percent=90)
+    return found.select("doc_id", "n_shingles", F.col("component").alias("component_id"))
