@@ -178,11 +178,11 @@ def identify_languages(
     units: int = 8,
     rounds: int = 250,
     batch: int = 256,
-    id_column: str = "doc_id",
+    columns: tuple[str, ...] = ("doc_id",),
     text_column: str = "text",
     language_column: str = "lang",
 ) -> DataFrame:
-    """One row per document: its id, ``language`` and ``score``, the pooled
+    """``columns`` of every document, ``language`` and ``score``, the pooled
     probability of that language.
 
     ``examples`` has texts and their languages; for each language at most
@@ -202,7 +202,7 @@ def identify_languages(
         labeller = shared.value
         for rows in batches:
             named, scores = [], []
-            for first, last, data, bounds in text_blocks(rows.column(1)):
+            for first, last, data, bounds in text_blocks(rows.column(n)):
                 if labeller is None:
                     named += [UNDETERMINED] * (last - first)
                     scores += [0.0] * (last - first)
@@ -210,11 +210,12 @@ def identify_languages(
                 chances = pooled(labeller, data, bounds)
                 plain = np.add.reduceat(np.append(LETTER[data] & (data < 128), False), bounds[:-1]) * (np.diff(bounds) > 0)
                 for i, (best, score) in enumerate(zip(chances.argmax(axis=0), chances.max(axis=0))):
-                    lettered = plain[i] or any(c.isalpha() for c in rows.column(1)[first + i].as_py() or "")
+                    lettered = plain[i] or any(c.isalpha() for c in rows.column(n)[first + i].as_py() or "")
                     named.append(labeller.languages[best] if lettered else UNDETERMINED)
                     scores.append(min(1.0, float(score)) if lettered else 0.0)
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(named, pa.string()), pa.array(scores, pa.float64())], schema=target)
+            yield pa.RecordBatch.from_arrays([*rows.columns[:n], pa.array(named, pa.string()), pa.array(scores, pa.float64())], schema=target)
 
-    rows = documents.select(id_column, text_column)
-    schema, target = result_schema(rows, "language string, score double")
-    return rows.mapInArrow(identify, schema)
+    n = len(columns)
+    rows = documents.select(*(F.col(name).alias(f"c{i}") for i, name in enumerate(columns)), F.col(text_column).alias("text"))
+    schema, target = result_schema(rows, "language string, score double", n)
+    return rows.mapInArrow(identify, schema).toDF(*columns, "language", "score")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopvault.lake import lake_root
-from hopvault.llm import decontamination, extraction, language, packing, quality_model, quality_rules, sharding, similar
+from hopvault.llm import decontamination, extraction, language, packing, quality_model, quality_rules, repeats, sharding, similar
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -87,3 +87,13 @@ def linked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group all documents that share nine tenths of their three-word shingles."""
     found = similar.similar_documents(table(spark, source_dir, "documents"), shingle_words=3, percent=90)
     return found.select("doc_id", "n_shingles", F.col("component").alias("component_id"))
+
+
+def unrepeated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove every 400-byte string that occurs more than once from all documents."""
+    cut = repeats.without_repeats(table(spark, source_dir, "documents"), 400)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cut.withColumn("n_removed", removed).select(
+        "doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed",
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
