@@ -2,10 +2,11 @@
 
 Exact set-similarity join on the Jaccard measure, in three steps.
 
-*Candidates.* The shingles of every set are put into one order, common ones
-last. Two sets above the threshold share a shingle among the first few, so
-sets that share one there are tied together; chains of ties form pools, and no
-link ever leaves its pool.
+*Candidates.* Shingle hashes are cut into ranges, one more than two linked sets
+can differ in, so linked sets agree on all shingles of at least one range. Sets
+that agree on a range are tied together; chains of ties form pools, and no link
+ever leaves its pool. A single common line or phrase ties nothing, as a range
+holds several shingles.
 
 *Links.* A pool's sets are joined through an index of lists, one per shingle,
 ordered by set size. Only the block of a list whose sizes can reach the
@@ -24,16 +25,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopvault.lake import materialize
 from hopvault.llm.textbytes import LOWER, NOT_SPACE, mixed, prefix_sums, result_schema, span_hashes, text_blocks, word_spans
 from hopvault.operators.graph import link_components
 
-#: A shingle is common when more than this share of all documents repeats it,
-#: which bounds the number of common shingles by the mean set size over it.
-COMMON_SHARE = 1 / 2000
 #: Shingles in one block of a pool; a task holds two blocks.
 BLOCK_SHINGLES = 1_000_000
 
@@ -69,9 +67,55 @@ def set_keys(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mixed(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
-def least_shared(size: int | np.ndarray, percent: int) -> int | np.ndarray:
-    """The fewest shingles that a set of ``size`` shares with any linked set."""
-    return -(-size * percent // 100)
+def size_bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bands of set sizes such that linked sets lie in one band or in neighbours.
+
+    Returns each band's lowest size, the most shingles in which two linked sets
+    up to the band's largest size differ, and the number of hash ranges. There
+    are enough ranges that sets of the band and the one below fill more of them
+    than they can differ in, but for chances of about one in a billion.
+    """
+    lowest = [1]
+    while lowest[-1] <= largest:
+        lowest.append(lowest[-1] * 100 // percent + 1)
+    lowest.append(lowest[-1] * 100 // percent + 1)
+    differing, ranges = [], []
+    for band, upto in enumerate(lowest[1:]):
+        least = lowest[max(0, band - 1)]
+        most = 2 * (upto - 1) * (100 - percent) // (100 + percent)
+        n = most + 1
+        while most:
+            one, two = (1 - 1 / n) ** least, max(0.0, 1 - 2 / n) ** least
+            spread = max(0.0, n * one * (1 - n * one) + n * (n - 1) * two) ** 0.5
+            if n - n * one - 6 * spread > most or n > 64 * upto:
+                break
+            n += 1 + n // 50
+        differing.append(most)
+        ranges.append(n)
+    return np.array(lowest[:-1]), np.array(differing), np.array(ranges)
+
+
+def range_marks(shingles: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """(set, mark) pairs: linked sets that are not equal have a mark in common."""
+    sizes = np.diff(first)
+    lowest, differing, ranges = size_bands(percent, int(sizes.max(initial=1)))
+    own = np.searchsorted(lowest, sizes, side="right") - 1
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles))])
+    sets, marks = [], []
+    for band_of in (own, np.minimum(own + 1, len(lowest) - 1)):
+        part = (shingles >> np.uint64(32)) * ranges[band_of][owners].astype(np.uint64) >> np.uint64(32)
+        begins = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (owners[1:] != owners[:-1])])[: len(part)])
+        ends = np.append(begins[1:], len(part))
+        holder = owners[begins]
+        label = mixed(band_of[holder].astype(np.uint64) << np.uint64(32) | part[begins])
+        useful = differing[band_of] > 0
+        kept = useful[holder]
+        # Sets that fill too few ranges to be sure of a common one are tied by their band.
+        few = np.flatnonzero(useful & (np.bincount(holder, minlength=len(sizes)) <= differing[band_of]) & (sizes > 0))
+        sets += [holder[kept], few]
+        marks += [mixed(sums[ends] - sums[begins] + label)[kept], mixed(band_of[few].astype(np.uint64))]
+    return np.concatenate(sets), np.concatenate(marks)
 
 
 def links_between(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -141,43 +185,32 @@ def similar_documents(
     Repeated rows are linked like any equal texts; rows without an id keep a
     null component unless they are linked to one that has an id.
     """
-    spark = documents.sparkSession
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, data, bounds in text_blocks(batch.column(1)):
-                found, counts = np.unique(shingle_sets(data, bounds, shingle_words)[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found[counts > 1].view(np.int64)), pa.array(counts[counts > 1])], names=["shingle", "n"])
-
-    total = rows.count()
-    often = rows.mapInArrow(repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") > max(20, total * COMMON_SHARE))
-    common = often.orderBy("n", "shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64)
-    by_hash = np.argsort(common)
-    shared_common = spark.sparkContext.broadcast((common[by_hash], by_hash.astype(np.uint64)))
-
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, rank = shared_common.value
         for batch in batches:
             for first_row, last_row, data, bounds in text_blocks(batch.column(1)):
                 shingles, first = shingle_sets(data, bounds, shingle_words)
-                sizes, keys = np.diff(first), set_keys(shingles, first)
-                owners = np.repeat(np.arange(len(sizes)), sizes)
-                place = np.minimum(np.searchsorted(common, shingles), max(0, len(common) - 1))
-                is_common = common[place] == shingles if len(common) else np.zeros(len(shingles), bool)
-                order = np.lexsort((np.where(is_common, rank[place] if len(common) else 0, shingles), is_common, owners))
-                depth = np.arange(len(order)) - first[owners]
-                leading = order[depth <= sizes[owners] - least_shared(sizes[owners], percent)]
-                cuts = np.searchsorted(owners[leading], np.arange(len(sizes) + 1)).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(cuts), pa.array(shingles[leading].view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[first_row:last_row], pa.array(sizes), pa.array(keys), lists], schema=described_as)
-
-    schema, described_as = result_schema(rows, "size long, set_key long, leading array<long>")
+                yield pa.RecordBatch.from_arrays([batch.column(0)[first_row:last_row], pa.array(np.diff(first)), pa.array(set_keys(shingles, first))], schema=described_as)
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, bounds in text_blocks(batch.column(0)):
+                shingles, first = shingle_sets(data, bounds, shingle_words)
+                keys = set_keys(shingles, first)
+                once = np.zeros(len(keys), bool)
+                once[np.unique(keys, return_index=True)[1]] = True
+                holders, marks = range_marks(shingles, first, percent)
+                kept = once[holders]
+                yield pa.RecordBatch.from_arrays([pa.array(keys[holders[kept]]), pa.array(marks[kept].view(np.int64))], names=["set_key", "mark"])
+
+    schema, described_as = result_schema(rows, "size long, set_key long")
     described_rows = materialize(rows.mapInArrow(described, schema))
     sets = described_rows.groupBy("set_key", "size").agg(F.min("id").alias("id"))
-    leading = described_rows.select("set_key", F.explode("leading").alias("shingle"))
-    tied = leading.groupBy("shingle").agg(F.min("set_key").alias("least"), F.max("set_key").alias("most")).where(F.col("least") < F.col("most"))
-    pools = materialize(link_components(leading.join(tied.select("shingle", "least"), "shingle").select("set_key", "least"), "set_key", "least"))
+    marks = rows.select("text").mapInArrow(marked, "set_key long, mark long")
+    before = F.lag("set_key").over(Window.partitionBy("mark").orderBy("set_key"))
+    ties = marks.withColumn("before", before).where(F.col("before") != F.col("set_key"))
+    pools = link_components(ties, "set_key", "before")
 
     members = pools.join(sets, F.col("node") == F.col("set_key")).select("id", "set_key", "size", F.col("component").alias("pool"))
     blocks = members.groupBy("pool").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
