@@ -8,6 +8,7 @@ is stored as the next version beside the earlier ones.
 
 from __future__ import annotations
 
+import bisect
 import re
 
 from pyspark.errors import AnalysisException
@@ -18,10 +19,11 @@ RECORD_OVERHEAD = 16
 
 
 def rebalanced(loads: dict[int, int], slot_shards: list[int], shards: int) -> list[int]:
-    """Edit a slot-to-shard map until no single move evens the shards further.
+    """Edit a slot-to-shard map until no move or trade evens the shards further.
 
     Each step moves, from the fullest shard to the emptiest, the slot whose
-    load is nearest to half of their difference. ``loads`` has one number per
+    load is nearest to half of their difference; where every slot is too large
+    for that, two slots change places. ``loads`` has one number per
     slot that holds data, so the work does not depend on the record count.
     """
     slot_shards = [shard % shards for shard in slot_shards]
@@ -33,15 +35,26 @@ def rebalanced(loads: dict[int, int], slot_shards: list[int], shards: int) -> li
     while True:
         full, spare = max(range(shards), key=totals.__getitem__), min(range(shards), key=totals.__getitem__)
         gap = totals[full] - totals[spare]
-        fitting = [slot for slot in held[full] if 0 < loads[slot] < gap]
-        if not fitting:
+        moves = [(slot, None) for slot in held[full] if 0 < loads[slot] < gap]
+        if not moves:
+            # No slot is small enough to move alone; trade it for a slightly smaller one.
+            smaller = sorted(held[spare], key=lambda slot: (loads[slot], slot))
+            sizes = [loads[slot] for slot in smaller]
+            for slot in held[full]:
+                at = bisect.bisect_right(sizes, loads[slot] - gap)
+                if at < len(sizes) and sizes[at] < loads[slot]:
+                    moves += [(slot, smaller[at]), (slot, smaller[(at + bisect.bisect_left(sizes, loads[slot]) - 1) // 2])]
+        if not moves:
             return slot_shards
-        slot = min(fitting, key=lambda slot: (abs(2 * loads[slot] - gap), slot))
-        held[full].remove(slot)
-        held[spare].add(slot)
-        totals[full] -= loads[slot]
-        totals[spare] += loads[slot]
-        slot_shards[slot] = spare
+        moved = lambda move: loads[move[0]] - (0 if move[1] is None else loads[move[1]])
+        slot, back = min(moves, key=lambda move: (abs(2 * moved(move) - gap), move[0], move[1] or 0))
+        for traded, source, target in ((slot, full, spare), (back, spare, full)):
+            if traded is not None:
+                held[source].remove(traded)
+                held[target].add(traded)
+                totals[source] -= loads[traded]
+                totals[target] += loads[traded]
+                slot_shards[traded] = target
 
 
 def map_versions(spark: SparkSession, map_path: str) -> list[int]:
