@@ -32,19 +32,29 @@ def with_fields(df: DataFrame, fields: tuple[str, ...] = RECORD_FIELDS, ok: str
     out = df.select("*", *flag, F.inline(F.array(F.from_json(F.col("raw"), schema))))
     for f in fields:
         if f in COORDINATE_FIELDS:
-            out = out.withColumn(f, F.col(f).try_cast("double"))
+            out = out.withColumn(f, as_number(F.col(f)))
     return out
 
 
 def is_object(raw: Column) -> Column:
     """True when the text parses as a JSON object, else false (never null).
 
-    ``json_object_keys`` stops reading after the object, so text with extra
-    characters after it would pass; requiring the text to end with the
-    closing brace (JSON whitespace allowed) rejects it.
+    ``json_object_keys`` stops reading after the object, so the text must also
+    be a single value.
     """
-    ends_closed = raw.rlike(r"\}[ \t\r\n]*$")
-    return F.coalesce(F.json_object_keys(raw).isNotNull() & ends_closed, F.lit(False))
+    return F.coalesce(F.json_object_keys(raw).isNotNull() & is_single_value(raw), F.lit(False))
+
+
+def is_single_value(text: Column) -> Column:
+    """True when the text is one JSON value and nothing else: put into a list
+    before a further element, it must make a list of two."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False))
+
+
+def as_number(text: Column) -> Column:
+    """The double that a number in JSON notation stands for; null for any
+    other text, such as ``NaN`` or ``1.5d``."""
+    return F.when(text.rlike(r"^\s*-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"), text.try_cast("double"))
 
 
 def record_keys(raw: Column) -> Column:
@@ -60,7 +70,7 @@ def parse_record(raw: Column, fields: tuple[str, ...] = RECORD_FIELDS) -> list[C
     for f in fields:
         value = parsed.getField(f)
         if f in COORDINATE_FIELDS:
-            value = value.try_cast("double")
+            value = as_number(value)
         out.append(value.alias(f))
     return out
 

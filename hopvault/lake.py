@@ -10,6 +10,7 @@ overwrite so a rerun never leaves stale files behind.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,12 @@ def lake_root(spark: SparkSession, root: str | None = None) -> str:
     return checkpoint_dir(spark).rstrip("/") + "/hopvault-lake"
 
 
+def source_id(source_dir: str) -> str:
+    """A stable name for a source folder, so jobs over different sources
+    never share stored state."""
+    return hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+
+
 def job_root(spark: SparkSession, job: str, root: str | None = None, **params: object) -> str:
     """The folder a job writes to: ``root`` when given, else a stable folder
     for the job and its parameters under the lake root, so a rerun replaces

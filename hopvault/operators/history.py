@@ -24,9 +24,9 @@ from hopvault.schema import (
 )
 
 
-def day_table(views: DataFrame) -> DataFrame:
-    """snapshot_date with its 1-based index and the previous and next day."""
-    days = views.select("snapshot_date").distinct()
+def day_table(landed_days: DataFrame) -> DataFrame:
+    """Every landed snapshot_date, days without a valid record included, with its 1-based index and the previous and next day."""
+    days = landed_days.select("snapshot_date").distinct()
     order = Window.orderBy("snapshot_date")
     return days.select(
         "snapshot_date",
@@ -36,10 +36,10 @@ def day_table(views: DataFrame) -> DataFrame:
     )
 
 
-def with_neighbours(views: DataFrame) -> DataFrame:
+def with_neighbours(views: DataFrame, landed_days: DataFrame | None = None) -> DataFrame:
     """Daily view rows with the day table and, per id, the previous and next
     day the id was seen and the record it had on the previous one."""
-    days = F.broadcast(day_table(views))
+    days = F.broadcast(day_table(views if landed_days is None else landed_days))
     by_id = Window.partitionBy(KEY).orderBy("snapshot_date")
     return (
         views.join(days, "snapshot_date")

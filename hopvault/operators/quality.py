@@ -6,6 +6,8 @@ any number of days. Rows are the distinct snapshot rows with ``raw``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -130,14 +132,16 @@ def row_counts(rows: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def gate_report(rows: DataFrame, totals: DataFrame, domain: str = "equal") -> DataFrame:
+def gate_report(rows: DataFrame, totals: DataFrame, domain: str = "equal", days: list[dt.date] | None = None) -> DataFrame:
     """The seven landing checks per snapshot day, in order, with the first
     failing check of the day on every row.
 
     ``rows`` are distinct snapshot rows of any number of days; ``totals`` the
     announced totals per (run_date, feed_id). With ``domain="equal"`` the
     observed labels must be exactly the thirteen (a label never seen fails);
-    with ``domain="subset"`` only labels outside the thirteen fail.
+    with ``domain="subset"`` only labels outside the thirteen fail. Each of
+    ``days`` is reported even if nothing landed for it: its labels are then
+    all unseen.
     """
     if domain not in ("equal", "subset"):
         raise ValueError("domain must be 'equal' or 'subset'")
@@ -161,7 +165,7 @@ def gate_report(rows: DataFrame, totals: DataFrame, domain: str = "equal") -> Da
     )
     labels = parsed.where(F.col("ok")).select("snapshot_date", "brewery_type").distinct()
     allowed = F.col("brewery_type").isin(*BREWERY_TYPES)
-    domain = labels.groupBy("snapshot_date").agg(
+    label_problems = labels.groupBy("snapshot_date").agg(
         (
             F.count_if(F.col("brewery_type").isNull() | ~allowed)
             + (
@@ -179,9 +183,15 @@ def gate_report(rows: DataFrame, totals: DataFrame, domain: str = "equal") -> Da
     )
     joined = (
         base.join(distinct_ids, "snapshot_date", "left")
-        .join(domain, "snapshot_date", "left")
+        .join(label_problems, "snapshot_date", "left")
         .join(day_announced(parsed, totals), "snapshot_date", "left")
     )
+    if days:
+        requested = rows.sparkSession.createDataFrame([(day,) for day in days], "snapshot_date date")
+        announced = totals.groupBy(F.col("run_date").alias("snapshot_date")).agg(F.sum("announced").alias("expected"))
+        joined = requested.join(joined, "snapshot_date", "left").join(announced, "snapshot_date", "left")
+        joined = joined.withColumn("announced", F.when(F.col("rows").isNull(), F.col("expected")).otherwise(F.col("announced")))
+        joined = joined.fillna(0, ["rows", "not_object", "keyed_rows", "null_names"])
     empty = F.col("rows") == 0
     values = {
         1: F.col("not_object"),

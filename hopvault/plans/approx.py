@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from hopvault.functions.dates import as_date
 from hopvault.functions.text import left_trim
-from hopvault.operators.sketches import frequent_items
 from hopvault.plans import sql
 from hopvault.sources.landing import daily_view, latest_snapshot_day, read_landing, snapshot_files, snapshot_rows, typed_rows
 
@@ -16,9 +15,11 @@ from hopvault.sources.landing import daily_view, latest_snapshot_day, read_landi
 DISTINCT_RSD = 0.01
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Frequent cities: report share, and counters per task (error N / (k + 1)).
+# Frequent cities: share to report, items that can hold nine tenths of it, and
+# items tracked, which keeps the error of a count near N / 10,000.
 FREQUENT_SHARE = 0.01
-FREQUENT_COUNTERS = 2_000
+FREQUENT_MOST = 112
+FREQUENT_TRACKED = 20_000
 
 
 def approx_distinct_ids_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -56,14 +57,17 @@ def approx_coordinate_quantiles(spark: SparkSession, source_dir: str, day=None)
 
 def approx_frequent_cities(spark: SparkSession, source_dir: str) -> DataFrame:
     """(trimmed country, city) items holding at least one percent of all
-    landed parseable rows, with estimated counts, from a bounded-memory
-    summary per task. Estimates undercount by at most N / 2001, so items are
-    reported from 1% - 1/2001 of N: every item at 1% or more is found, none
-    below 0.9% can pass, and each estimate is within 0.05% of N."""
+    landed parseable rows, with estimated counts, from one frequent-items
+    sketch whose size does not grow with the number of cities. Rows without a
+    country or city count towards the total only."""
     rows = typed_rows(snapshot_rows(read_landing(spark, source_dir)), ("country", "city"))
     items = rows.select(left_trim(F.col("country")).alias("country"), "city")
-    found = frequent_items(items, ["country", "city"], FREQUENT_SHARE - 1 / (FREQUENT_COUNTERS + 1), FREQUENT_COUNTERS)
-    return found.select("country", "city", F.col("estimate").alias("approx_records"))
+    named = F.when(F.col("country").isNotNull() & F.col("city").isNotNull(), F.to_json(F.struct("country", "city")))
+    top = items.select(named.alias("item")).agg(
+        F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(item, {FREQUENT_MOST}, {FREQUENT_TRACKED})").alias("top")
+    )
+    found = top.select("total", F.inline("top")).where(F.col("item").isNotNull() & (F.col("count") >= FREQUENT_SHARE * F.col("total")))
+    return found.select(F.from_json("item", "country string, city string").alias("i"), F.col("count").alias("approx_records")).select("i.*", "approx_records")
 
 
 # Exact reference SQL (DuckDB); the estimates are tested against it within their error.

@@ -115,12 +115,12 @@ def upsert_snapshot(
     The merged table replaces the previous one; rerunning with the same
     current snapshot yields the same table.
     """
-    from hopvault.lake import job_root, write_table
+    from hopvault.lake import job_root, source_id, write_table
 
     landing = read_landing(spark, source_dir)
     cur, base = resolve_days(landing, current, baseline)
     merged = D.upsert(diff_of(landing, cur, base)).select(*RECORD_FIELDS)
-    path = job_root(spark, "upsert_snapshot", lake_root, baseline=base, current=cur) + "/merged"
+    path = job_root(spark, "upsert_snapshot", lake_root, source=source_id(source_dir), baseline=base, current=cur) + "/merged"
     write_table(merged, path)
     return spark.read.parquet(path)
 

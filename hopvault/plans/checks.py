@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hopvault.functions.dates import as_date
 from hopvault.functions.records import with_fields
-from hopvault.lake import job_root, write_table
+from hopvault.lake import job_root, source_id, write_table
 from hopvault.operators import quality as Q
 from hopvault.plans import sql
 from hopvault.schema import BREWERY_TYPES, RECORD_FIELDS, REQUIRED_TEXT_FIELDS
@@ -65,7 +65,7 @@ def landing_quality_gate(spark: SparkSession, source_dir: str, day=None, domain:
     day that lacks some type labels pass the type check."""
     landing = read_landing(spark, source_dir)
     d = as_date(day) or latest_snapshot_day(landing)
-    report = Q.gate_report(snapshot_rows(landing, [d]), announced_totals(read_meta(spark, source_dir)), domain)
+    report = Q.gate_report(snapshot_rows(landing, [d]), announced_totals(read_meta(spark, source_dir)), domain, [d])
     return report.select("check_order", "check", "column", "violations", "passed", "first_failure")
 
 
@@ -112,7 +112,7 @@ def quarantine_bad_records(spark: SparkSession, source_dir: str, day=None, lake_
     landing = read_landing(spark, source_dir)
     d = as_date(day) or latest_snapshot_day(landing)
     split = quarantine_split(snapshot_rows(landing, [d]).select(*POSITION, "raw"))
-    root = job_root(spark, "quarantine", lake_root, day=d)
+    root = job_root(spark, "quarantine", lake_root, source=source_id(source_dir), day=d)
     write_table(split.where(F.col("reason").isNull()).select(*POSITION, *RECORD_FIELDS), f"{root}/clean")
     write_table(split.where(F.col("reason").isNotNull()).select(*POSITION, "raw", "reason"), f"{root}/quarantine")
     return spark.read.parquet(f"{root}/quarantine")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hopvault.functions.dates import as_date, snapshot_date_of
 from hopvault.functions.records import is_object, parse_record
-from hopvault.lake import job_root
+from hopvault.lake import job_root, source_id
 from hopvault.sources.api import (
     announced_totals,
     is_good_page,
@@ -159,8 +159,8 @@ def landed_records(pages: DataFrame, meta: DataFrame, run_date: dt.date) -> Data
 LANDING_SCHEMA = "feed_id bigint, page int, pos int, raw string"
 
 
-def landing_paths(spark: SparkSession, lake_root: str | None) -> str:
-    return job_root(spark, "landing", lake_root)
+def landing_paths(spark: SparkSession, source_dir: str, lake_root: str | None) -> str:
+    return job_root(spark, "landing", lake_root, source=source_id(source_dir))
 
 
 def land_day(spark: SparkSession, source_dir: str, run_date: dt.date, lake_root: str | None = None) -> str:
@@ -170,7 +170,7 @@ def land_day(spark: SparkSession, source_dir: str, run_date: dt.date, lake_root:
     pages = read_pages(spark, source_dir)
     meta = read_meta(spark, source_dir)
     records = landed_records(pages, meta, run_date)
-    root = landing_paths(spark, lake_root)
+    root = landing_paths(spark, source_dir, lake_root)
     day_dir = f"{root}/records/snapshot_date={run_date.isoformat()}"
     records.drop("run_date").write.mode("overwrite").json(day_dir)
     totals = announced_totals(meta.where(F.col("run_date") == F.lit(run_date)))

@@ -12,16 +12,21 @@ from pyspark.sql import functions as F
 
 from hopvault.functions.text import left_trim
 from hopvault.functions.dates import as_date
-from hopvault.lake import job_root, materialize, write_table
+from hopvault.lake import job_root, source_id, materialize, write_table
 from hopvault.operators import history as H
 from hopvault.plans import sql
-from hopvault.schema import CLOSED_TYPE, KEY, VALUE_FIELDS
-from hopvault.sources.landing import daily_view, read_landing
+from hopvault.schema import BASELINE_DAY, CLOSED_TYPE, KEY, VALUE_FIELDS
+from hopvault.sources.landing import daily_view, read_landing, snapshot_days
+
+
+def landed_days(landing: DataFrame) -> DataFrame:
+    """Snapshot days by file name alone, without the fixed baseline."""
+    return snapshot_days(landing).where(F.col("snapshot_date") != F.lit(BASELINE_DAY))
 
 
 def _linked(spark: SparkSession, source_dir: str) -> DataFrame:
-    views = daily_view(read_landing(spark, source_dir), include_baseline=False)
-    return H.with_neighbours(views)
+    landing = read_landing(spark, source_dir)
+    return H.with_neighbours(daily_view(landing, include_baseline=False), landed_days(landing))
 
 
 def change_log_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -33,7 +38,7 @@ def brewery_history_scd2(spark: SparkSession, source_dir: str, lake_root: str |
     """One row per version of each brewery with the span of days it was
     valid; the history is written as a table and returned from storage."""
     history = H.versions(_linked(spark, source_dir))
-    path = job_root(spark, "brewery_history", lake_root) + "/versions"
+    path = job_root(spark, "brewery_history", lake_root, source=source_id(source_dir)) + "/versions"
     write_table(history, path)
     return spark.read.parquet(path)
 
@@ -45,7 +50,7 @@ def merge_history_day(spark: SparkSession, source_dir: str, day, lake_root: str
     before it replaces the stored table, since a table cannot be overwritten
     while it is being read."""
     d = as_date(day)
-    path = job_root(spark, "brewery_history", lake_root) + "/versions"
+    path = job_root(spark, "brewery_history", lake_root, source=source_id(source_dir)) + "/versions"
     stored = spark.read.parquet(path)
     latest = stored.agg(F.max("valid_from")).first()[0]
     if latest is not None and d <= latest:
@@ -59,7 +64,7 @@ def merge_history_day(spark: SparkSession, source_dir: str, day, lake_root: str
 def record_lifetimes(spark: SparkSession, source_dir: str) -> DataFrame:
     """First and last day each brewery appeared, days present, and gaps."""
     views = daily_view(read_landing(spark, source_dir), include_baseline=False)
-    days = F.broadcast(H.day_table(views))
+    days = F.broadcast(H.day_table(landed_days(read_landing(spark, source_dir))))
     per_id = views.select("snapshot_date", KEY).join(days, "snapshot_date").groupBy(KEY).agg(
         F.min("snapshot_date").alias("first_seen"),
         F.max("snapshot_date").alias("last_seen"),

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hopvault.lake import job_root, write_table
+from hopvault.lake import job_root, source_id, write_table
 from hopvault.operators import diff as D
 from hopvault.operators import star as S
 from hopvault.plans import sql
@@ -118,7 +118,7 @@ def build_layers(
     """Build bronze, then silver, then gold (stopping after ``through``)."""
     landing = read_landing(spark, source_dir)
     cur, base = resolve_days(landing, current, baseline)
-    paths = LayerPaths(job_root(spark, "layers", lake_root, baseline=base, current=cur))
+    paths = LayerPaths(job_root(spark, "layers", lake_root, source=source_id(source_dir), baseline=base, current=cur))
     write_bronze(spark, diff_of(landing, cur, base), paths, cur)
     if through == "bronze":
         return paths

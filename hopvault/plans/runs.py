@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopvault.functions.dates import as_date
-from hopvault.lake import job_root, materialize, table_exists
+from hopvault.lake import job_root, source_id, materialize, table_exists
 from hopvault.operators import diff as D
 from hopvault.operators import quality as Q
 from hopvault.plans.fetch import default_run_date, land_day, read_landed_day
@@ -56,23 +56,25 @@ def daily_run(
     if baseline_mode not in BASELINE_MODES:
         raise ValueError(f"baseline_mode must be one of {BASELINE_MODES}")
     day = as_date(run_date) or default_run_date(spark, source_dir)
+    totals = announced_totals(read_meta(spark, source_dir).where(F.col("run_date") == F.lit(day)))
+    if totals.where(F.col("announced").isNotNull()).isEmpty():
+        raise ValueError(f"no usable meta reply for {day}: nothing is landed or changed")
     landing = read_landing(spark, source_dir)
     if baseline_mode == "fixed":
         base_day = BASELINE_DAY
     else:
         base_day = previous_snapshot_day(landing, day)
-    root = job_root(spark, "daily_run", lake_root, run_date=day, baseline=baseline_mode)
+    root = job_root(spark, "daily_run", lake_root, source=source_id(source_dir), run_date=day, baseline=baseline_mode)
     paths = LayerPaths(root)
 
-    landing_root = job_root(spark, "landing", lake_root)
+    landing_root = job_root(spark, "landing", lake_root, source=source_id(source_dir))
     day_dir = f"{landing_root}/records/snapshot_date={day.isoformat()}"
     landed_marker = f"{landing_root}/announced/run_date={day.isoformat()}"
     if not (resume and table_exists(spark, landed_marker)):
         day_dir = land_day(spark, source_dir, day, lake_root)
     landed = read_landed_day(spark, day_dir, day).withColumnRenamed("run_date", "snapshot_date")
     rows = landed.select("snapshot_date", "feed_id", "page", "pos", "raw").distinct()
-    totals = announced_totals(read_meta(spark, source_dir).where(F.col("run_date") == F.lit(day)))
-    Q.enforce(Q.gate_report(rows, totals, domain))
+    Q.enforce(Q.gate_report(rows, totals, domain, [day]))
 
     if not (resume and table_exists(spark, paths.change_counts)):
         current = D.require_diffable(materialize(D.keyed_rows(landed)), day)
@@ -171,7 +173,7 @@ def catch_up_runs(
     """Process every landed day in date order against the previous good day
     and return each day's gate outcome and change counts."""
     landing = read_landing(spark, source_dir)
-    path = job_root(spark, "catch_up", lake_root) + "/outcomes"
+    path = job_root(spark, "catch_up", lake_root, source=source_id(source_dir)) + "/outcomes"
     done = read_outcomes(spark, path)
     known = {r["snapshot_date"]: r["first_failure"] is None for r in done.select("snapshot_date", "first_failure").collect()}
     all_days = [

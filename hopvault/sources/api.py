@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopvault.functions.records import is_single_value
 from hopvault.schema import PAGE_SIZE
 
 PAGES_TABLE = "api_pages"
@@ -25,8 +26,8 @@ def read_meta(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def is_json_array(body: Column) -> Column:
-    """True when the body is a JSON array (``[]`` included); never null."""
-    return F.coalesce(F.json_array_length(body).isNotNull(), F.lit(False))
+    """True when the whole body is a JSON array (``[]`` included); never null."""
+    return F.coalesce(F.json_array_length(body).isNotNull() & is_single_value(body), F.lit(False))
 
 
 def is_good_page(status: Column, body: Column) -> Column:

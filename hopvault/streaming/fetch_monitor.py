@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopvault.lake import job_root, materialize
+from hopvault.lake import job_root, source_id, materialize
 from hopvault.sources.api import PAGES_TABLE, is_good_page
 
 PAGES_STREAM_SCHEMA = (
@@ -86,7 +86,7 @@ def unrecovered_alerts(monitor: DataFrame, now: dt.datetime | None) -> DataFrame
 def stream_fetch_monitor(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Track page requests as a stream; return per page of each run the
     attempts, last status, recovery and latest request time."""
-    root = job_root(spark, "fetch_monitor", lake_root)
+    root = job_root(spark, "fetch_monitor", lake_root, source=source_id(source_dir))
     stream = spark.readStream.schema(PAGES_STREAM_SCHEMA).parquet(f"{source_dir.rstrip('/')}/{PAGES_TABLE}*.parquet")
     query = (
         page_states(stream)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopvault.functions.text import left_trim
-from hopvault.lake import job_root, materialize
+from hopvault.lake import job_root, source_id, materialize
 from hopvault.plans import sql
 from hopvault.plans.scans import HISTORY_SCHEMA, SNAPSHOT_HISTORY_SQL, read_history
 from hopvault.schema import RECORD_FIELDS
@@ -84,7 +84,7 @@ def ingest(spark: SparkSession, stream_path: str, root: str, files_per_trigger:
 def stream_landing_ingest(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Ingest the landed records as a stream into the snapshot history and
     return the history table after the stream has caught up."""
-    root = job_root(spark, "stream_ingest", lake_root)
+    root = job_root(spark, "stream_ingest", lake_root, source=source_id(source_dir))
     path = ingest(spark, f"{source_dir.rstrip('/')}/{LANDING_TABLE}*.parquet", root)
     return read_history(spark, path)
 
@@ -125,7 +125,7 @@ def update_counts(batch: DataFrame, root: str) -> None:
 def stream_snapshot_counts(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Running record and brewery counts per snapshot day and trimmed country,
     updated after every batch of landed records."""
-    root = job_root(spark, "stream_counts", lake_root)
+    root = job_root(spark, "stream_counts", lake_root, source=source_id(source_dir))
     run_to_end(
         landing_stream(spark, f"{source_dir.rstrip('/')}/{LANDING_TABLE}*.parquet"),
         lambda batch, _id: update_counts(batch, root),

@@ -154,3 +154,24 @@ def test_strict_page_plan_names_feeds_without_a_total(spark, tmp_path):
     assert rows == {1: 1, 2: None}
     with pytest.raises(fetch.MissingTotalError, match="feed 2"):
         fetch.page_plan(spark, folder, strict=True)
+
+
+def test_an_empty_snapshot_fails(spark, tmp_path):
+    day = dt.date(2026, 3, 1)
+    folder = write_tables(spark, str(tmp_path), meta=[meta_reply(day, 13)])
+    report = {r.check_order: r for r in checks.landing_quality_gate(spark, folder, day).collect()}
+    assert sorted(report) == [1, 2, 3, 4, 5, 6, 7]
+    assert [report[i].violations for i in range(1, 8)] == [0, 0, 0, 0, 13, 13, 0]
+
+
+def test_only_whole_json_values_and_numbers_count(spark):
+    from hopvault.functions.records import as_number, is_object
+    from hopvault.sources.api import is_json_array
+
+    texts = ['{"a":1}', ' {"a":1} ', '{"a":1}{"b":2}', '{"a":1}}', "[1]", "[1]<html>", "[]", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = df.select(is_object(df.t).alias("o"), is_json_array(df.t).alias("a")).collect()
+    assert [r.o for r in got] == [True, True, *[False] * 7]
+    assert [r.a for r in got] == [False] * 4 + [True, False, True, False, False]
+    numbers = spark.createDataFrame([(t,) for t in ("1.5", "-2e3", "NaN", "1.5d", "")], "t string")
+    assert [r[0] for r in numbers.select(as_number(numbers.t)).collect()] == [1.5, -2000.0, None, None, None]

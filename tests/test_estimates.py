@@ -7,8 +7,7 @@ import random
 import pandas as pd
 from pyspark.sql import functions as F
 
-from hopvault.operators.graph import connected_components
-from hopvault.operators.sketches import frequent_items, reduce_counters
+from hopvault.operators.graph import connected_components, link_components
 from hopvault.plans import approx, classify, clusters
 
 from oracle import duckdb_rows
@@ -40,29 +39,23 @@ def test_quartiles_within_rank_error(spark, sf001):
             assert ranks and min(abs(r - math.ceil(q * n)) for r in ranks) <= max(1, 0.01 * n)
 
 
-def test_counter_reduction_bounds_size():
-    counts = {i: c for i, c in enumerate([9, 7, 7, 3, 1])}
-    assert reduce_counters(counts, 2) == {0: 2}
-
-
-def test_frequent_items_against_exact_counts(spark):
-    rnd = random.Random(5)
-    # made-up skewed items: one value holds a third of the rows
-    items = ["hot"] * 3000 + [f"w{rnd.randint(0, 40)}" for _ in range(3000)] + [f"t{i}" for i in range(3000)]
-    rnd.shuffle(items)
-    df = spark.createDataFrame(pd.DataFrame({"item": items})).repartition(6)
-    n = len(items)
-    k = 200
-    found = {r.item: r.estimate for r in frequent_items(df, ["item"], 0.01 - 1 / (k + 1), k).collect()}
-    exact = pd.Series(items).value_counts()
-    for item, c in exact.items():
-        if c >= 0.01 * n:
-            assert item in found
-        if item in found:
-            assert c - n / (k + 1) <= found[item] <= c
-    # with the production counters the slack 1 / (k + 1) is below 0.1% of N,
-    # so nothing under 0.9% can reach the report threshold
-    assert 1 / (approx.FREQUENT_COUNTERS + 1) < 0.001
+def test_frequent_cities_against_exact_counts(spark, sf01):
+    found = {(r.country, r.city): r.approx_records for r in approx.approx_frequent_cities(spark, sf01).collect()}
+    _, exact = duckdb_rows(sf01, approx.EXACT_CITY_COUNTS_SQL)
+    assert found
+    counts = {(country, city): (n, total) for country, city, n, total in exact}
+    assert {item for item, (n, total) in counts.items() if n >= 0.01 * total} <= set(found)
+    for item, estimate in found.items():
+        n, total = counts[item]
+        assert n >= 0.009 * total and abs(estimate - n) <= 0.001 * total
+
+
+def test_components_of_a_long_chain(spark):
+    # ids that fall along the chain are the slowest order for label spreading
+    ids = [0, *range(300, 0, -1)]
+    links = spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long")
+    found = link_components(links).collect()
+    assert len(found) == 301 and {r.component for r in found} == {0}
 
 
 def union_find(edges):

@@ -8,6 +8,7 @@ from hopvault.operators import history as H
 from hopvault.plans import history
 from hopvault.sources.landing import daily_view, read_landing
 
+from helpers import landing_rows, record, write_tables
 from oracle import normalized, spark_rows
 
 
@@ -61,3 +62,11 @@ def test_merging_a_new_day_into_the_stored_history(spark, sf001, tmp_path):
 
 def test_data_dir_for_merge_is_from_environment(sf001):
     assert sf001.endswith("sf0.001")
+
+
+def test_a_landed_day_without_valid_records_deletes_and_reinserts(spark, tmp_path):
+    # made-up landing: the middle day holds only text that is no record
+    rows = [row for day, records in ((1, [record("a")]), (2, ["{}{}"]), (3, [record("a")])) for row in landing_rows(f"2026030{day}_data.json", records)]
+    folder = write_tables(spark, str(tmp_path), rows)
+    log = history.change_log_history(spark, folder).orderBy("snapshot_date").collect()
+    assert [(r.snapshot_date.day, r.change) for r in log if r.id == "a" and r.snapshot_date.day > 1] == [(2, "deleted"), (3, "inserted")]
