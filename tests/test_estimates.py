@@ -4,7 +4,7 @@ regions against nearest centres, and the type model on held-out rows."""
 import math
 import random
 
-import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from hopvault.operators.graph import connected_components, link_components
@@ -39,10 +39,11 @@ def test_quartiles_within_rank_error(spark, sf001):
             assert ranks and min(abs(r - math.ceil(q * n)) for r in ranks) <= max(1, 0.01 * n)
 
 
-def test_frequent_cities_against_exact_counts(spark, sf01):
-    found = {(r.country, r.city): r.approx_records for r in approx.approx_frequent_cities(spark, sf01).collect()}
-    _, exact = duckdb_rows(sf01, approx.EXACT_CITY_COUNTS_SQL)
-    assert found
+@pytest.mark.parametrize("size", ["sf001", "sf01"])
+def test_frequent_cities_against_exact_counts(spark, size, request):
+    folder = request.getfixturevalue(size)
+    found = {(r.country, r.city): r.approx_records for r in approx.approx_frequent_cities(spark, folder).collect()}
+    _, exact = duckdb_rows(folder, approx.EXACT_CITY_COUNTS_SQL)
     counts = {(country, city): (n, total) for country, city, n, total in exact}
     assert {item for item, (n, total) in counts.items() if n >= 0.01 * total} <= set(found)
     for item, estimate in found.items():
