@@ -69,4 +69,4 @@ def test_a_landed_day_without_valid_records_deletes_and_reinserts(spark, tmp_pat
     rows = [row for day, records in ((1, [record("a")]), (2, ["{}{}"]), (3, [record("a")])) for row in landing_rows(f"2026030{day}_data.json", records)]
     folder = write_tables(spark, str(tmp_path), rows)
     log = history.change_log_history(spark, folder).orderBy("snapshot_date").collect()
-    assert [(r.snapshot_date.day, r.change) for r in log if r.id == "a" and r.snapshot_date.day > 1] == [(2, "deleted"), (3, "inserted")]
+    assert [(r.snapshot_date.day, r.change_type) for r in log if r.id == "a" and r.snapshot_date.day > 1] == [(2, "deleted"), (3, "inserted")]
