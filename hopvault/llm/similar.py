@@ -67,54 +67,73 @@ def set_keys(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mixed(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
-def size_bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def size_bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
     """Bands of set sizes such that linked sets lie in one band or in neighbours.
 
-    Returns each band's lowest size, the most shingles in which two linked sets
-    up to the band's largest size differ, and the number of hash ranges. There
-    are enough ranges that sets of the band and the one below fill more of them
-    than they can differ in, but for chances of about one in a billion.
+    Returns each band's lowest size, and its number of hash ranges: enough that
+    each set in reach of the band fills a quarter more of them than it can
+    differ in from a linked one, but for chances of about one in a billion.
     """
     lowest = [1]
     while lowest[-1] <= largest:
-        lowest.append(lowest[-1] * 100 // percent + 1)
-    lowest.append(lowest[-1] * 100 // percent + 1)
-    differing, ranges = [], []
-    for band, upto in enumerate(lowest[1:]):
-        least = lowest[max(0, band - 1)]
-        most = 2 * (upto - 1) * (100 - percent) // (100 + percent)
-        n = most + 1
-        while most:
-            one, two = (1 - 1 / n) ** least, max(0.0, 1 - 2 / n) ** least
-            spread = max(0.0, n * one * (1 - n * one) + n * (n - 1) * two) ** 0.5
-            if n - n * one - 6 * spread > most or n > 64 * upto:
-                break
-            n += 1 + n // 50
-        differing.append(most)
+        lowest.append(max(2 * lowest[-1], lowest[-1] * 100 // percent + 1))
+    lowest.append(max(2 * lowest[-1], lowest[-1] * 100 // percent + 1))
+    ranges = []
+    for least, above in zip(lowest, lowest[1:]):
+        n = 1
+        for size in (-(-least * percent // 100), least, above - 1):
+            wanted = 1.25 * most_differing(size, size * 100 // percent, percent)
+            while wanted and n <= 64 * above:
+                one, two = (1 - 1 / n) ** size, max(0.0, 1 - 2 / n) ** size
+                spread = max(0.0, n * one * (1 - n * one) + n * (n - 1) * two) ** 0.5
+                if n - n * one - 6 * spread > wanted:
+                    break
+                n += 1 + n // 50
         ranges.append(n)
-    return np.array(lowest[:-1]), np.array(differing), np.array(ranges)
+    return np.array(lowest), np.array(ranges)
+
+
+def most_differing(size: int, other: int, percent: int) -> int:
+    """The most shingles that only one of two linked sets of these sizes has."""
+    return (size + other) * (100 - percent) // (100 + percent)
 
 
 def range_marks(shingles: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(set, mark) pairs: linked sets that are not equal have a mark in common."""
+    """(set, mark) pairs: linked sets that are not equal have a mark in common.
+
+    A mark stands for all shingles of one range. If a set can differ from a
+    linked one in ``d`` ranges, the first mark that both have is among its first
+    ``d + 1`` in any fixed order, so the others are left out. Marks of many
+    shingles come first: they are the least likely to be shared by chance.
+    """
     sizes = np.diff(first)
-    lowest, differing, ranges = size_bands(percent, int(sizes.max(initial=1)))
+    lowest, ranges = size_bands(percent, int(sizes.max(initial=1)))
     own = np.searchsorted(lowest, sizes, side="right") - 1
     owners = np.repeat(np.arange(len(sizes)), sizes)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles))])
+    partner = sizes * 100 // percent
     sets, marks = [], []
-    for band_of in (own, np.minimum(own + 1, len(lowest) - 1)):
-        part = (shingles >> np.uint64(32)) * ranges[band_of][owners].astype(np.uint64) >> np.uint64(32)
-        begins = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (owners[1:] != owners[:-1])])[: len(part)])
-        ends = np.append(begins[1:], len(part))
-        holder = owners[begins]
-        label = mixed(band_of[holder].astype(np.uint64) << np.uint64(32) | part[begins])
-        useful = differing[band_of] > 0
-        kept = useful[holder]
+    for step in (0, 1):
+        band = np.minimum(own + step, len(ranges) - 1)
+        differing = most_differing(sizes, np.minimum(partner, lowest[band + 1] - 1), percent)
+        useful = (differing > 0) & ((step == 0) | (partner >= lowest[band]))
+        at = np.flatnonzero(useful[owners])
+        part = (shingles[at] >> np.uint64(32)) * ranges[band][owners[at]].astype(np.uint64) >> np.uint64(32)
+        fresh = np.ones(len(at), bool)
+        fresh[1:] = (part[1:] != part[:-1]) | (owners[at[1:]] != owners[at[:-1]])
+        begins = np.flatnonzero(fresh)
+        count = np.diff(np.append(begins, len(at)))
+        holder = owners[at[begins]]
+        mark = mixed(sums[at[begins] + count] - sums[at[begins]] + mixed(band[holder].astype(np.uint64) << np.uint64(32) | part[begins]))
+        rank = np.uint64(255) - np.minimum(count, 255).astype(np.uint64) << np.uint64(56) | mark >> np.uint64(8)
+        order = np.lexsort((rank, holder))
+        filled = np.bincount(holder, minlength=len(sizes))
+        place = np.arange(len(order)) - np.repeat(np.cumsum(filled) - filled, filled)
+        kept = order[place <= differing[holder]]
         # Sets that fill too few ranges to be sure of a common one are tied by their band.
-        few = np.flatnonzero(useful & (np.bincount(holder, minlength=len(sizes)) <= differing[band_of]) & (sizes > 0))
+        few = np.flatnonzero(useful & (filled <= differing))
         sets += [holder[kept], few]
-        marks += [mixed(sums[ends] - sums[begins] + label)[kept], mixed(band_of[few].astype(np.uint64))]
+        marks += [mark[kept], mixed(band[few].astype(np.uint64))]
     return np.concatenate(sets), np.concatenate(marks)
 
 

@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,6 +97,22 @@ def test_similar_documents_match_brute_force(documents, nothing):
     assert similar.similar_documents(nothing).count() == 0
 
 
+@pytest.mark.parametrize("percent", [60, 80, 90])
+def test_linked_sets_have_a_mark_in_common(percent):
+    draw, linked = np.random.default_rng(percent), 0
+    for _ in range(700):
+        one = np.unique(draw.integers(0, 2**64, int(2 ** draw.uniform(1, 10)), dtype=np.uint64))
+        most = len(one) * (100 - percent) // 100 + 1
+        fresh = draw.integers(0, 2**64, draw.integers(0, 2 * most), dtype=np.uint64)
+        two = np.unique(np.concatenate([draw.permutation(one)[draw.integers(0, most) :], fresh]))
+        both, either = len(np.intersect1d(one, two)), len(np.union1d(one, two))
+        if both < either and 100 * both >= percent * either:
+            linked += 1
+            holders, marks = similar.range_marks(np.concatenate([one, two]), np.array([0, len(one), len(one) + len(two)]), percent)
+            assert len(np.intersect1d(marks[holders == 0], marks[holders == 1])), (len(one), len(two), both)
+    assert linked > 100
+
+
 def test_repeats_match_brute_force(documents, nothing):
     length = 60
     data = [(text or "").encode() for text in TEXTS]
