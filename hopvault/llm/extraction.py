@@ -30,6 +30,8 @@ STOP_WORDS = frozenset(
 )
 #: Elements whose content is never text of the page.
 UNREAD = frozenset("iframe math noscript object script style svg template textarea title".split())
+#: Of these, the ones in which a "<" begins no tag: only their own end tag ends them.
+RAW = frozenset("iframe script style textarea title".split())
 #: Elements that hold something other than the article.
 APART = frozenset("aside button dialog footer form head header menu nav select".split())
 #: Words in class, id or role that mark a part as something other than the article.
@@ -86,6 +88,19 @@ def stands_apart(tag: str, rest: str) -> bool:
     return bool(words & APART_NAMES or set(names.split()) & FRAME_NAMES or HIDDEN.search(rest))
 
 
+def markup_of(page: str) -> Iterator[re.Match[str]]:
+    """The tags, comments and declarations of a page, none from within raw elements."""
+    at, drawing = 0, ""
+    while markup := MARKUP.search(page, at):
+        yield markup
+        at, tag = markup.end(), (markup["tag"] or "").lower()
+        if tag in ("svg", "math"):
+            drawing = "" if markup["end"] or markup["rest"].endswith("/") else tag
+        elif tag in RAW and not markup["end"] and not drawing:
+            closing = re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE).search(page, at)
+            at = closing.start() if closing else len(page)
+
+
 def blocks_of(page: str) -> list[Block]:
     """The non-empty blocks of a page outside the parts that stand apart."""
     found: list[Block] = []
@@ -95,7 +110,7 @@ def blocks_of(page: str) -> list[Block]:
     def close(depth: int) -> None:
         del open_tags[depth:]
 
-    for markup in [*MARKUP.finditer(page), None]:
+    for markup in [*markup_of(page), None]:
         upto = markup.start() if markup else len(page)
         apart, in_article = open_tags[-1][1:] if open_tags else (False, False)
         if upto > at and not unread and not apart:

@@ -196,6 +196,13 @@ def test_main_text_leaves_out_everything_but_the_article(spark):
     assert got == {1: "Head\nOne <b> two\nthree\nend", 2: "", 3: "", 4: "", 5: "unclosed"}
 
 
+def test_text_after_scripts_that_hold_less_than_signs_is_kept():
+    script = "<script>for(i=0;i<n;i++){f(i)}</script>"
+    assert extraction.main_text(f"<p>one</p>{script}<p>two</p>{script}<p>three") == "one\ntwo\nthree"
+    assert extraction.main_text("<title>a<b</title><STYLE>/*<x '*/</Style ><p>one<textarea></p><!--</textarea> two") == "one two"
+    assert extraction.main_text("<svg><title/><path d=''/></svg><p>one</p><script>'</scripts>'") == "one"
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # made-up turns: the result of "a" is recorded first, "b" builds on "a", "c" and "d" on each other
     messages = spark.createDataFrame([
