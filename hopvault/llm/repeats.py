@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopvault.lake import materialize
-from hopvault.llm.textbytes import prefix_sums, result_schema, span_hashes, text_blocks
+from hopvault.llm.textbytes import NOT_SPACE, prefix_sums, result_schema, span_hashes, text_blocks, word_spans
 
 #: Bytes hashed to pick a position.
 GRAM = 16
@@ -39,6 +39,17 @@ def reach_of(length: int) -> int:
     return max(1, length * 5 // 8)
 
 
+def least_places(hashes: np.ndarray, reach: int) -> np.ndarray:
+    """For every ``reach`` hashes in a row the smallest, its place in the lower half."""
+    # The place fills the lower half, so the first of equal hashes wins.
+    least = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes)).astype(np.uint64)
+    width = 1
+    while width * 2 <= reach:
+        least = np.minimum(least[:-width], least[width:])
+        width *= 2
+    return np.minimum(least[: len(least) - (reach - width)], least[reach - width :]) if width < reach else least
+
+
 def picked_positions(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions that stretches of ``length`` bytes pick, and hashes of the
     bytes behind them that every such stretch contains."""
@@ -49,14 +60,7 @@ def picked_positions(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     sums = prefix_sums(data)
     at = np.arange(len(data) - gram + 1)
-    # The position fills the lower half, so the first of equal hashes wins.
-    least = (span_hashes(sums, at, at + gram) & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
-    width = 1
-    while width * 2 <= reach:
-        least = np.minimum(least[:-width], least[width:])
-        width *= 2
-    if width < reach:
-        least = np.minimum(least[: len(least) - (reach - width)], least[reach - width :])
+    least = least_places(span_hashes(sums, at, at + gram), reach)
     inside = np.zeros(len(data) + 1, np.int8)
     whole = np.diff(bounds) >= length
     inside[bounds[:-1][whole]] += 1
@@ -255,6 +259,63 @@ def repeated_spans(documents: DataFrame, length: int = 400, id_column: str = "do
     return spans.unionByName(copied).groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
+def word_windows(data: np.ndarray, bounds: np.ndarray, words: int) -> tuple[np.ndarray, ...]:
+    """All stretches of ``words`` words within one text: text, start, end, hash,
+    and the place and hash of the shorter stretch that equal ones pick alike."""
+    # Chinese and Japanese are written without spaces: each character is a word.
+    wide = np.flatnonzero((data >= 0xE3) & (data <= 0xE9))
+    starts, ends, _ = word_spans(data, np.unique(np.concatenate([bounds, wide, wide + 3])), NOT_SPACE)
+    owners = np.searchsorted(bounds, starts, side="right") - 1
+    if len(starts) < words:
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64))
+    sums = prefix_sums(span_hashes(prefix_sums(data), starts, ends))
+    reach = reach_of(words)
+    core = words - reach + 1
+    at = np.arange(len(starts) - core + 1)
+    cores = span_hashes(sums, at, at + core)
+    first = np.flatnonzero(owners[: len(owners) - words + 1] == owners[words - 1 :])
+    picked = (least_places(cores, reach)[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return owners[first], starts[first], ends[first + words - 1], span_hashes(sums, first, first + words), starts[picked], cores[picked]
+
+
+def repeated_passages(documents: DataFrame, words: int, text_column: str = "text") -> DataFrame:
+    """``text_key`` and ``spans``, the byte ranges [start, end) of all stretches
+    of ``words`` words that begin anywhere else too, for every text with any.
+
+    Words are compared, not the space between them. Every stretch picks a
+    shorter one within it by content; only where that one occurs twice are the
+    stretches themselves counted.
+    """
+    rows = documents.select(F.xxhash64(text_column).alias("text_key"), F.col(text_column).alias("text")).where(F.octet_length("text") >= words)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, data, bounds in text_blocks(batch.column(1)):
+                owners, _, _, _, places, cores = word_windows(data, bounds, words)
+                fresh = np.ones(len(places), bool)
+                fresh[1:] = places[1:] != places[:-1]
+                keys = batch.column(0)[first:last].take(pa.array(owners[fresh]))
+                yield pa.RecordBatch.from_arrays([keys, pa.array(cores[fresh].view(np.int64))], names=["text_key", "core"])
+
+    picked = rows.mapInArrow(pick, "text_key long, core long")
+    twice = picked.groupBy("core").count().where("count > 1").select("core")
+    wanted = picked.join(twice, "core", "left_semi").groupBy("text_key").agg(F.collect_set("core").alias("cores"))
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, data, bounds in text_blocks(batch.column(1)):
+                owners, starts, ends, hashes, _, cores = word_windows(data, bounds, words)
+                listed = batch.column(2)[first:last]
+                counted = np.isin(cores.view(np.int64), listed.flatten().to_numpy(zero_copy_only=False))
+                keys = batch.column(0)[first:last].take(pa.array(owners[counted]))
+                columns = [keys, *(pa.array(column[counted].astype(np.int64)) for column in (starts - bounds[owners], ends - bounds[owners])), pa.array(hashes[counted].view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, names=["text_key", "start", "end", "passage"])
+
+    found = materialize(rows.join(wanted, "text_key").select("text_key", "text", "cores").mapInArrow(windows, "text_key long, start long, end long, passage long"))
+    repeated = found.groupBy("passage").count().where("count > 1").select("passage")
+    return found.join(repeated, "passage", "left_semi").groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+
+
 def joined(spans: list[dict]) -> list[tuple[int, int]]:
     """Ranges in order, overlapping and touching ones made one."""
     out: list[tuple[int, int]] = []
@@ -276,7 +337,17 @@ def without_repeats(
     repeated bytes, the first included. A null text has no bytes. Repeated
     rows are each returned.
     """
-    spans = repeated_spans(documents, length, id_column, text_column)
+    return without_spans(documents, repeated_spans(documents, length, id_column, text_column), columns, text_column)
+
+
+def without_passages(documents: DataFrame, words: int, columns: tuple[str, ...] = ("doc_id",), text_column: str = "text") -> DataFrame:
+    """Like ``without_repeats``, for stretches of ``words`` words that occur more
+    than once. Cuts fall between words, so ``kept`` is valid UTF-8."""
+    return without_spans(documents, repeated_passages(documents, words, text_column), columns, text_column)
+
+
+def without_spans(documents: DataFrame, spans: DataFrame, columns: tuple[str, ...], text_column: str) -> DataFrame:
+    """``columns`` of every document, the ``spans`` listed for its text, joined, and the bytes outside them."""
     keyed = documents.select(*(F.col(name).alias(f"c{i}") for i, name in enumerate(columns)), F.coalesce(text_column, F.lit("")).alias("text"))
     n = len(columns)
 

@@ -127,6 +127,20 @@ def test_repeats_match_brute_force(documents, nothing):
     assert repeats.without_repeats(nothing, length).count() == 0
 
 
+def test_repeated_passages_match_brute_force(documents, nothing):
+    size, texts = 12, [*TEXTS, "漢字 " + "かな漢字交じり文の例です" * 2]
+    spans = [[m.span() for m in re.finditer(r"[\u3000-\u9fff]|[^\s\u3000-\u9fff]+", text or "")] for text in texts]
+    seen = {}
+    for doc, found in enumerate(spans):
+        for i in range(len(found) - size + 1):
+            seen.setdefault(tuple(texts[doc][a:b] for a, b in found[i : i + size]), []).append((doc, found[i][0], found[i + size - 1][1]))
+    covered = {(doc, at) for places in seen.values() if len(places) > 1 for doc, start, end in places for at in range(start, end)}
+    more = documents.sparkSession.createDataFrame([(len(TEXTS), texts[-1], "x", 1, "s")], SCHEMA)
+    for row in repeats.without_passages(documents.union(more), size).collect():
+        assert bytes(row.kept).decode() == "".join(c for i, c in enumerate(texts[row.doc_id] or "") if (row.doc_id, i) not in covered), row.doc_id
+    assert len(covered) > 1000 and repeats.without_passages(nothing, size).count() == 0
+
+
 def test_merging_runs_gives_sorted_strings_and_shared_lengths():
     strings = [bytes(rnd.choices(b"ab", k=rnd.randint(0, 12))) for _ in range(300)]
     runs = [repeats.front_coded(sorted(strings[i::7])) for i in range(7)]
