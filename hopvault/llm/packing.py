@@ -32,16 +32,20 @@ def byte_level_encoder(tokenizer_file: str) -> tiktoken.Encoding:
     the ``tokenizers`` library gives at several times its speed.
 
     Such files spell bytes as characters: printable ones of Latin-1 stand for
-    themselves, the others for the characters from U+0100 on.
+    themselves, the others for the characters from U+0100 on. Added tokens
+    are found as they are written.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
+        tokenizer = json.load(file)
+    vocabulary = tokenizer["model"]["vocab"]
+    added = {token["content"]: token["id"] for token in tokenizer.get("added_tokens", ())}
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     spelled = {chr(b): b for b in shown}
     spelled |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(shown))}
     ranks = {bytes(spelled[c] for c in token): rank for token, rank in vocabulary.items() if all(c in spelled for c in token)}
-    ranks.pop(b"<|endoftext|>", None)
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    for token in added:
+        ranks.pop(token.encode(), None)
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 class OpenSequences:
@@ -109,7 +113,7 @@ def pack_documents(
             for first, last, _, _ in text_blocks(batch.column(1)):
                 pieces = []
                 for row, text in enumerate(batch.column(1)[first:last].to_pylist(), first):
-                    ids = np.append(encoder.encode_to_numpy(text or "", disallowed_special=()), end_id).astype("<u4")
+                    ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
                     pieces += [(row, i, start, length, ids[start : start + length].tobytes()) for i, (start, length) in enumerate(cut(len(ids), sequence_tokens))]
                 pieces.sort(key=lambda piece: -piece[3])
                 rows, numbers, starts, lengths, ids = zip(*pieces)

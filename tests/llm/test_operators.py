@@ -169,6 +169,15 @@ def test_packed_pieces_hold_every_token_once(documents, nothing):
     assert packing.pack_documents(nothing, TOKENIZER).count() == 0
 
 
+def test_added_tokens_in_a_text_keep_their_ids():
+    from tokenizers import Tokenizer
+
+    reference, encoder = Tokenizer.from_file(TOKENIZER), packing.byte_level_encoder(TOKENIZER)
+    for text in ("one <|endoftext|> two<|endoftext|><|endoftext|>\n", "<|endoftext|", "a  <|endoftext|>  b", BASE):
+        ids = encoder.encode_to_numpy(text, allowed_special="all").tolist()
+        assert ids == reference.encode(text, add_special_tokens=False).ids, text
+
+
 def test_languages_and_texts_without_letters(spark, nothing):
     makers = {"aa": "abcde", "zz": "vwxyz"}
     rows = [(i, "".join(rnd.choices(makers[lang] + " ", k=200)), lang) for i, lang in enumerate(["aa", "zz"] * 20)]
