@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopvault.lake import materialize
-from hopvault.llm.textbytes import NOT_SPACE, prefix_sums, result_schema, span_hashes, text_blocks, word_spans
+from hopvault.llm.textbytes import NOT_SPACE, prefix_sums, result_schema, span_hashes, text_blocks, unnumbered_once, word_spans
 
 #: Bytes hashed to pick a position.
 GRAM = 16
@@ -178,7 +178,7 @@ def repeated_spans(documents: DataFrame, length: int = 400, id_column: str = "do
     A byte is repeated if a string of ``length`` bytes around it begins
     anywhere else too, in the same text or another. Texts that occur twice are
     repeated as a whole if they are that long. Null, empty and shorter texts
-    have no spans. Rows without an id take part only through equal texts.
+    have no spans. Rows without an id take part like any other.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text")).where(F.octet_length("text") >= length)
     rows = rows.withColumn("text_key", F.xxhash64("text"))
@@ -252,7 +252,9 @@ def repeated_spans(documents: DataFrame, length: int = 400, id_column: str = "do
         columns = zip(*found) if found else ([], [], [])
         return pa.table([pa.array(column, pa.int64()) for column in columns], names=["text_key", "start", "end"])
 
-    wanted = rows.join(texts.join(places, "text_key"), ["id", "text_key"]).select("text_key", "text", "places")
+    holders = texts.join(places, "text_key").select(F.col("id").alias("holder"), F.col("text_key").alias("held"), "places")
+    same_row = (F.col("text_key") == F.col("held")) & F.col("id").eqNullSafe(F.col("holder"))
+    wanted = unnumbered_once(rows).join(holders, same_row).select("text_key", "text", "places")
     runs = wanted.mapInArrow(sort_runs, run_schema)
     spans = runs.groupBy("bucket").applyInArrow(merge, "text_key long, start long, end long")
     copied = texts.where("copies > 1").select("text_key", F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("end"))

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopvault.lake import materialize
-from hopvault.llm.textbytes import LOWER, NOT_SPACE, mixed, prefix_sums, result_schema, span_hashes, text_blocks, word_spans
+from hopvault.llm.textbytes import LOWER, NOT_SPACE, mixed, prefix_sums, result_schema, span_hashes, text_blocks, unnumbered_once, word_spans
 from hopvault.operators.graph import link_components
 
 #: Shingles in one block of a pool; a task holds two blocks.
@@ -204,13 +204,13 @@ def similar_documents(
     Repeated rows are linked like any equal texts; rows without an id keep a
     null component unless they are linked to one that has an id.
     """
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    rows = documents.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_key"), F.col(text_column).alias("text"))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first_row, last_row, data, bounds in text_blocks(batch.column(1)):
+            for first_row, last_row, data, bounds in text_blocks(batch.column(2)):
                 shingles, first = shingle_sets(data, bounds, shingle_words)
-                yield pa.RecordBatch.from_arrays([batch.column(0)[first_row:last_row], pa.array(np.diff(first)), pa.array(set_keys(shingles, first))], schema=described_as)
+                yield pa.RecordBatch.from_arrays([*(column[first_row:last_row] for column in batch.columns[:2]), pa.array(np.diff(first)), pa.array(set_keys(shingles, first))], schema=described_as)
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -223,22 +223,24 @@ def similar_documents(
                 kept = once[holders]
                 yield pa.RecordBatch.from_arrays([pa.array(keys[holders[kept]]), pa.array(marks[kept].view(np.int64))], names=["set_key", "mark"])
 
-    schema, described_as = result_schema(rows, "size long, set_key long")
+    schema, described_as = result_schema(rows, "size long, set_key long", 2)
     described_rows = materialize(rows.mapInArrow(described, schema))
-    sets = described_rows.groupBy("set_key", "size").agg(F.min("id").alias("id"))
+    # Of the rows with a set, the one with the smallest id stands for it; one without an id only if none has any.
+    holder = F.min(F.struct(F.col("id").isNull().alias("unnumbered"), "id", "text_key")).alias("holder")
+    sets = described_rows.groupBy("set_key", "size").agg(holder).select("set_key", "size", "holder.id", "holder.text_key")
     marks = rows.select("text").mapInArrow(marked, "set_key long, mark long")
     before = F.lag("set_key").over(Window.partitionBy("mark").orderBy("set_key"))
     ties = marks.withColumn("before", before).where(F.col("before") != F.col("set_key"))
     pools = link_components(ties, "set_key", "before")
 
-    members = pools.join(sets, F.col("node") == F.col("set_key")).select("id", "set_key", "size", F.col("component").alias("pool"))
+    members = pools.join(sets, F.col("node") == F.col("set_key")).select("id", "text_key", "set_key", "size", F.col("component").alias("pool"))
     blocks = members.groupBy("pool").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
     # Every block meets every other once; a pool of one block meets itself.
     meeting = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
         F.transform(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != block), lambda other: F.least(block, other) * F.col("blocks") + F.greatest(block, other))
     )
-    placed = members.join(blocks, "pool").select("id", "set_key", "pool", meeting.alias("tasks"))
+    placed = members.join(blocks, "pool").select(F.col("id").alias("holder"), F.col("text_key").alias("held"), "set_key", "pool", meeting.alias("tasks"))
 
     def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -250,7 +252,8 @@ def similar_documents(
                 part = batch.slice(first_row, last_row - first_row)
                 yield pa.RecordBatch.from_arrays([part.column(2), part.column(3), part.column(4), packed], schema=sets_as).filter(kept)
 
-    wanted = rows.join(placed, "id").select("id", "text", "set_key", "pool", "tasks")
+    same_row = (F.col("text_key") == F.col("held")) & F.col("id").eqNullSafe(F.col("holder"))
+    wanted = unnumbered_once(rows).join(placed, same_row).select("id", "text", "set_key", "pool", "tasks")
     set_schema, sets_as = result_schema(wanted.select("set_key", "pool", "tasks"), "shingles binary", 3)
 
     def linked(group: pa.Table) -> pa.Table:

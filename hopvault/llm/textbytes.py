@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -38,6 +39,12 @@ def result_schema(rows: DataFrame, columns: str, kept: int = 1) -> tuple[T.Struc
     return schema, to_arrow_schema(schema)
 
 
+def unnumbered_once(rows: DataFrame) -> DataFrame:
+    """``rows`` with one row per ``text_key`` of those whose ``id`` is null, so
+    that id and text together name a row."""
+    return rows.where("id is not null").unionByName(rows.where("id is null").dropDuplicates(["text_key"]))
+
+
 def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield (first row, row after the last, bytes, bounds) for consecutive rows.
 

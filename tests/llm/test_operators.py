@@ -141,6 +141,18 @@ def test_repeated_passages_match_brute_force(documents, nothing):
     assert len(covered) > 1000 and repeats.without_passages(nothing, size).count() == 0
 
 
+def test_texts_of_rows_without_an_id_are_compared(spark):
+    words = prose(200).split()
+    near, shared = " ".join([*words[:-1], "edit"]), " ".join(words[50:150])
+    rows = [(7, " ".join(words)), (None, near), (None, near), (8, f"{prose(20)} {shared}"), (9, prose(40)), (None, prose(40))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = similar.similar_documents(documents, 3, 90).collect()
+    assert sorted((str(r.doc_id), str(r.component)) for r in groups) == [("7", "7"), ("8", "8"), ("9", "9"), ("None", "7"), ("None", "7"), ("None", "None")]
+    passage = prose(30)
+    pair = spark.createDataFrame([(1, f"one {passage}"), (None, f"{passage} two")], documents.schema)
+    assert sorted(bytes(r.kept) for r in repeats.without_repeats(pair, 60).collect()) == [b" two", b"one "]
+
+
 def test_merging_runs_gives_sorted_strings_and_shared_lengths():
     strings = [bytes(rnd.choices(b"ab", k=rnd.randint(0, 12))) for _ in range(300)]
     runs = [repeats.front_coded(sorted(strings[i::7])) for i in range(7)]
