@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopvault.lake import lake_root
-from hopvault.llm import decontamination, extraction, language, packing, quality_model, quality_rules, repeats, sharding, similar
+from hopvault.llm import archives, decontamination, extraction, language, packing, quality_model, quality_rules, repeats, search, sharding, similar
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -97,3 +97,21 @@ def unrepeated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed",
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all web pages to archives, and list them as they are read back."""
+    pages = table(spark, source_dir, "pages")
+    written = archives.write_archives(pages, f"{lake_root(spark)}/web-archives/{uuid.uuid4().hex}")
+    records = archives.read_archives(written, payloads=False).where(F.col("record_type").isin("response", "revisit"))
+    key = pages.schema["page_id"].dataType
+    return records.select(
+        archives.row_id(F.col("record_id")).cast(key).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        archives.row_id(F.col("refers_to")).cast(key).alias("refers_to"),
+    )
+
+
+def benchmark_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find the 50 documents that match every benchmark item best."""
+    found = search.ranked_documents(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("document_id").alias("doc_id"), "score")

@@ -39,6 +39,11 @@ def result_schema(rows: DataFrame, columns: str, kept: int = 1) -> tuple[T.Struc
     return schema, to_arrow_schema(schema)
 
 
+def as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """``rows``, of which there must be one at least, as an Arrow batch."""
+    return pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*rows), schema)], schema=schema)
+
+
 def unnumbered_once(rows: DataFrame) -> DataFrame:
     """``rows`` with one row per ``text_key`` of those whose ``id`` is null, so
     that id and text together name a row."""
