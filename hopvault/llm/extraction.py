@@ -5,14 +5,18 @@ themselves as something else (menus, footers, adverts, forms, comments, ...)
 are left out. The first pass judges each remaining block alone: dense in links
 outside running text, it is boilerplate; long and rich in function words, it
 is content; anything else stays open. The second pass gives every open block
-the label of the nearest judged block, content winning ties; where no block is
-judged, open blocks are content.
+the label of the nearest judged block, content winning ties. Where no block is
+found to be content, the open ones are, and all blocks of a marked article.
+
+Function words are known for a few languages. On a page where no block is rich
+in them, long blocks that are not mostly links count as content in any language.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -40,6 +44,8 @@ APART_NAMES = frozenset(
     "cookie cookies disclaimer disqus gdpr login menu modal nav navbar navigation newsletter notice notices popup promo "
     "related reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that only say what kind of part a name stands for, as in "ad-box" or "comments-list".
+PART_WORDS = frozenset("area bar block bottom box container content footer form header inner left links list main outer panel posts right section top wrap wrapper".split())
 #: Whole class or id names of page headers and footers; an article's own heading may be called "entry-header".
 FRAME_NAMES = frozenset("header footer masthead page-header page-footer site-header site-footer".split())
 #: Elements that begin and end a block.
@@ -81,11 +87,12 @@ def stands_apart(tag: str, rest: str) -> bool:
         return True
     if not rest or tag in ("html", "body"):
         return False
-    names = " ".join("".join(found) for found in NAMES.findall(rest)).lower()
-    words = set(re.split(r"[\s_-]+", names))
+    names = " ".join("".join(found) for found in NAMES.findall(rest)).lower().split()
+    parts = [[word for word in re.split("[_-]+", name) if word and word not in PART_WORDS] for name in names]
     if tag in ("article", "main"):
-        return bool(words & {"comment", "comments"})
-    return bool(words & APART_NAMES or set(names.split()) & FRAME_NAMES or HIDDEN.search(rest))
+        return any(words and set(words) <= {"comment", "comments"} for words in parts)
+    # A name says so by its last word ("site-nav"), or by its first before mere part words ("nav-bar").
+    return any(words and words[-1] in APART_NAMES for words in parts) or not FRAME_NAMES.isdisjoint(names) or bool(HIDDEN.search(rest))
 
 
 def markup_of(page: str) -> Iterator[re.Match[str]]:
@@ -105,10 +112,13 @@ def blocks_of(page: str) -> list[Block]:
     """The non-empty blocks of a page outside the parts that stand apart."""
     found: list[Block] = []
     open_tags: list[tuple[str, bool, bool]] = []  # tag, stands apart, within an article
-    block, links, at, unread = Block("body", False), 0, 0, ""
+    n_open: Counter[str] = Counter()
+    block, links, at, unread, nested = Block("body", False), 0, 0, "", 0
 
-    def close(depth: int) -> None:
-        del open_tags[depth:]
+    def close_last() -> str:
+        tag = open_tags.pop()[0]
+        n_open[tag] -= 1
+        return tag
 
     for markup in [*markup_of(page), None]:
         upto = markup.start() if markup else len(page)
@@ -123,51 +133,59 @@ def blocks_of(page: str) -> list[Block]:
         if not tag:
             continue
         if unread:
-            unread = "" if markup["end"] and tag == unread else unread
+            if tag == unread and not markup["rest"].endswith("/"):
+                nested += -1 if markup["end"] else 1
+                unread = unread if nested else ""
             continue
         if tag in UNREAD and not markup["end"]:
-            unread = "" if markup["rest"].endswith("/") and tag in ("svg", "math") else tag
+            unread, nested = "" if markup["rest"].endswith("/") and tag in ("svg", "math") else tag, 1
             continue
         if tag == "a":
             links = 0 if markup["end"] else 1
         elif tag == "br":
             block.parts.append(" ")
         if tag in BLOCKS:
-            depth = max((i for i, entry in enumerate(open_tags) if entry[0] == tag), default=-1)
             if markup["end"]:
-                if depth >= 0:
-                    close(depth)
+                while n_open[tag] and close_last() != tag:
+                    pass
             else:
                 while open_tags and (open_tags[-1][0] == "p" or open_tags[-1][0] in SIBLING.get(tag, ())):
-                    close(len(open_tags) - 1)
+                    close_last()
                 apart, in_article = open_tags[-1][1:] if open_tags else (False, False)
                 if tag not in VOID:
+                    n_open[tag] += 1
                     open_tags.append((tag, apart or stands_apart(tag, markup["rest"]), in_article or tag in ("article", "main")))
             found.append(block)
             block, links = Block(open_tags[-1][0] if open_tags else "body", bool(open_tags) and open_tags[-1][2]), 0
         elif not markup["end"] and tag not in VOID and markup["rest"] and stands_apart(tag, markup["rest"]):
-            unread = tag
+            unread, nested = tag, 1
     found.append(block)
     return [b for b in found if b.text()]
 
 
-def judged(block: Block) -> bool | None:
-    """True for content, False for boilerplate, None where the block alone does not tell."""
-    text = block.text()
-    if block.linked > LINK_SHARE * len(text) and block.tag not in RUNNING:
-        return False
+def has_stop_words(text: str) -> bool:
     words = [word.strip(".,;:!?()\"'*#$%&|").lower() for word in text.split()]
-    if len(text) >= LONG_CHARS and sum(word in STOP_WORDS for word in words) >= STOP_SHARE * len(words):
-        return True
-    return None
+    return sum(word in STOP_WORDS for word in words) >= STOP_SHARE * len(words)
+
+
+def judged(blocks: list[Block], texts: list[str]) -> list[bool | None]:
+    """Per block True for content, False for boilerplate, None where the block alone does not tell."""
+    menus = [block.linked > LINK_SHARE * len(text) and block.tag not in RUNNING for block, text in zip(blocks, texts)]
+    long = [not menu and len(text) >= LONG_CHARS for menu, text in zip(menus, texts)]
+    rich = [wide and has_stop_words(text) for wide, text in zip(long, texts)]
+    return [False if menu else True if content else None for menu, content in zip(menus, rich if any(rich) else long)]
 
 
 def main_text(page: str | None) -> str:
     """The content blocks of a page, one per line; empty if it has none."""
     blocks = blocks_of(page or "")
-    if any(block.in_article for block in blocks):
+    in_article = any(block.in_article for block in blocks)
+    if in_article:
         blocks = [block for block in blocks if block.in_article]
-    labels = [judged(block) for block in blocks]
+    texts = [block.text() for block in blocks]
+    labels = judged(blocks, texts)
+    if True not in labels:
+        return "\n".join(text for text, label in zip(texts, labels) if in_article or label is None)
     before, last = [], None
     for i, label in enumerate(labels):
         last = i if label is not None else last
@@ -176,15 +194,16 @@ def main_text(page: str | None) -> str:
     for i in range(len(blocks) - 1, -1, -1):
         following = i if labels[i] is not None else following
         near = [(abs(i - j), not labels[j]) for j in (before[i], following) if j is not None]
-        if not near or not min(near)[1]:
-            kept.append(blocks[i].text())
+        if not min(near)[1]:
+            kept.append(texts[i])
     return "\n".join(reversed(kept))
 
 
 def extract_text(pages: DataFrame, columns: tuple[str, ...] = ("page_id",), html_column: str = "html") -> DataFrame:
     """``columns`` of every page and ``main_text``, never null.
 
-    A null or empty page, and one of boilerplate only, gives an empty text.
+    A null or empty page, and one of boilerplate only, gives an empty text. Time
+    grows with a page's length, however deep its elements are nested.
     Repeated rows are each extracted; an empty table gives no rows.
     """
 
