@@ -19,6 +19,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from hopvault.llm.textbytes import result_schema, text_blocks
 
@@ -48,6 +49,20 @@ def byte_level_encoder(tokenizer_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
+@functools.lru_cache(maxsize=2)
+def plain_tokenizer(tokenizer_file: str) -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_file)
+
+
+def token_ids(text: str, tokenizer_file: str) -> np.ndarray:
+    """The ids of a whole text, without any that mark its start or end."""
+    try:
+        return byte_level_encoder(tokenizer_file).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        # Very long runs of white space overflow the faster encoder's pattern search.
+        return np.array(plain_tokenizer(tokenizer_file).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 class OpenSequences:
     """The open sequences of one task, keyed by their free tokens."""
 
@@ -107,13 +122,12 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_level_encoder(tokenizer_file)
         opened = OpenSequences(sequence_tokens, open_sequences, TaskContext.get().partitionId() << 40)
         for batch in batches:
             for first, last, _, _ in text_blocks(batch.column(1)):
                 pieces = []
                 for row, text in enumerate(batch.column(1)[first:last].to_pylist(), first):
-                    ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+                    ids = np.append(token_ids(text or "", tokenizer_file), end_id).astype("<u4")
                     pieces += [(row, i, start, length, ids[start : start + length].tobytes()) for i, (start, length) in enumerate(cut(len(ids), sequence_tokens))]
                 pieces.sort(key=lambda piece: -piece[3])
                 rows, numbers, starts, lengths, ids = zip(*pieces)
