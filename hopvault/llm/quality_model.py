@@ -1,7 +1,7 @@
 """A supervised subword-embedding classifier of document quality.
 
-Every word and every run of a few bytes is hashed to one of a fixed number of
-learned vectors; a document is the mean of its vectors, and a softmax layer
+Every word and every run of a few characters is hashed to one of a fixed number
+of learned vectors; a document is the mean of its vectors, and a softmax layer
 turns the mean into class probabilities. Vectors and layer are trained
 together by stochastic gradient descent in numpy on a bounded sample of
 labelled texts. As the softmax of two classes needs only the difference of
@@ -20,29 +20,31 @@ from pyspark.sql import functions as F
 
 from hopvault.llm.textbytes import NOT_SPACE, prefix_sums, result_schema, span_hashes, text_blocks, word_spans
 
-#: Lengths of the character (byte) n-grams.
+#: Lengths of the character n-grams.
 GRAMS = (2, 4)
 
 
-def features(data: np.ndarray, bounds: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket and row of every feature: words, pairs of words, byte n-grams."""
+#: Bytes of text that are hashed at once; longer texts are hashed alone.
+BLOCK = 1 << 20
+
+
+def features(data: np.ndarray, bounds: np.ndarray, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Bucket and row of every feature, one kind after the other: words, pairs of words, character n-grams."""
     sums = prefix_sums(data)
+
+    def hashed(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return (span_hashes(sums, starts, ends) % np.uint64(buckets)).astype(np.int64)
+
     starts, ends, rows = word_spans(data, bounds, NOT_SPACE)
     pairs = np.flatnonzero(rows[1:] == rows[:-1])
-    found = [span_hashes(sums, starts, ends), span_hashes(sums, starts[pairs], ends[pairs + 1])]
-    owners = [rows, rows[pairs]]
-    row_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    wide = data.astype(np.uint32)
+    yield hashed(starts, ends), rows
+    yield hashed(starts[pairs], ends[pairs + 1]), rows[pairs]
+    # Every byte but those that go on with a character begins one.
+    characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    row_of = np.searchsorted(bounds, characters[:-1], side="right") - 1
     for n in GRAMS:
-        if len(data) >= n:
-            m = len(data) - n + 1
-            gram = np.full(m, n, dtype=np.uint32)
-            for i in range(n):
-                gram = gram * np.uint32(0x01000193) + wide[i : i + m]
-            within = row_of[:m] == row_of[n - 1 :]
-            found.append((gram ^ (gram >> np.uint32(15)))[within])
-            owners.append(row_of[:m][within])
-    return np.concatenate([(f % f.dtype.type(buckets)).astype(np.int64) for f in found]), np.concatenate(owners)
+        first = np.flatnonzero(row_of[n - 1 :] == row_of[: len(row_of) - n + 1])
+        yield hashed(characters[first], characters[first + n]), row_of[first]
 
 
 def train(texts: list[str], classes: list[int], buckets: int, width: int, epochs: int, rate: float, seed: int = 7) -> tuple[np.ndarray, float]:
@@ -52,7 +54,7 @@ def train(texts: list[str], classes: list[int], buckets: int, width: int, epochs
     layer, bias = np.zeros((width, 2), np.float32), np.zeros(2, np.float32)
     documents = []
     for _, _, data, bounds in text_blocks(pa.array(texts, pa.large_string()), 1):
-        documents.append(np.unique(features(data, bounds, buckets)[0], return_counts=True))
+        documents.append(np.unique(np.concatenate([found for found, _ in features(data, bounds, buckets)]), return_counts=True))
     order, step = np.arange(len(texts)), 0
     for _ in range(epochs):
         rng.shuffle(order)
@@ -74,9 +76,22 @@ def train(texts: list[str], classes: list[int], buckets: int, width: int, epochs
     return vectors @ (layer[:, 1] - layer[:, 0]), float(bias[1] - bias[0])
 
 
+def labelled_texts(documents: DataFrame, labels: DataFrame, at_most: int) -> list[tuple[str, int]]:
+    """Texts and classes of up to ``at_most`` labelled documents, picked by the hash of their ids.
+
+    Only ids are joined to pick them; of the texts, no others than those picked are sent anywhere.
+    """
+    known = labels.where("label IN (0, 1)").groupBy("id").agg(F.max("label").cast("int").alias("label"))
+    picked = known.join(documents.select("id"), "id", "left_semi").orderBy(F.xxhash64("id"), "id").limit(at_most).collect()
+    chosen = documents.sparkSession.createDataFrame(picked, known.schema)
+    texts = documents.where(F.col("text").isNotNull()).join(F.broadcast(chosen), "id")
+    rows = texts.groupBy("id", "label").agg(F.min("text").alias("text")).collect()
+    return [(row.text, row.label) for row in sorted(rows, key=lambda row: row.id)]
+
+
 def score_quality(
     documents: DataFrame,
-    examples: DataFrame,
+    labels: DataFrame,
     max_examples: int = 4000,
     buckets: int = 1 << 18,
     width: int = 8,
@@ -88,24 +103,28 @@ def score_quality(
 ) -> DataFrame:
     """One row per document: its id and ``score``, the chance of label 1.
 
-    ``examples`` has texts and 0/1 labels; at most ``max_examples`` of them,
-    picked by the hash of their text, are fetched for training. Rows without
-    text or label teach nothing. A text without features gets the score of the
-    bias alone; with no examples at all every score is 0.5.
+    ``labels`` gives ids of documents a 0 or 1; the model learns from at most
+    ``max_examples`` of them, picked by the hash of their id. Other labels, rows
+    without an id and null texts teach nothing; an id with both labels counts as 1,
+    one with several texts teaches the first. A text without features gets the
+    score of the bias alone; with no examples at all every score is 0.5. Very long
+    texts are scored whole, one at a time.
     """
-    known = examples.where(F.col(text_column).isNotNull() & F.col(label_column).isin(0, 1)).select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label"))
-    sample = known.orderBy(F.xxhash64("text"), "label").limit(max_examples).collect()
-    learned, bias = train([row.text for row in sample], [row.label for row in sample], buckets, width, epochs, rate)
+    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    sample = labelled_texts(rows, labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label")), max_examples)
+    learned, bias = train([text for text, _ in sample], [label for _, label in sample], buckets, width, epochs, rate)
     shared = documents.sparkSession.sparkContext.broadcast(learned.astype(np.float32))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned = shared.value
         for batch in batches:
             means = []
-            for _, _, data, bounds in text_blocks(batch.column(1)):
-                found, rows = features(data, bounds, len(learned))
-                total = np.bincount(rows, weights=learned[found], minlength=len(bounds) - 1)
-                means.append(total / np.maximum(1, np.bincount(rows, minlength=len(bounds) - 1)))
+            for _, _, data, bounds in text_blocks(batch.column(1), BLOCK):
+                total, count = np.zeros(len(bounds) - 1), np.zeros(len(bounds) - 1, np.int64)
+                for found, rows in features(data, bounds, len(learned)):
+                    total += np.bincount(rows, weights=learned[found], minlength=len(total))
+                    count += np.bincount(rows, minlength=len(count))
+                means.append(total / np.maximum(1, count))
             chances = 1 / (1 + np.exp(-(np.concatenate(means) + bias))) if means else np.zeros(0)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(chances)], schema=target)
 

@@ -48,8 +48,7 @@ def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every document's quality; a third of the labels is held out."""
     documents = table(spark, source_dir, "documents").select("doc_id", "text")
-    labels = table(spark, source_dir, "labels").where(remainder(3) != 1).select("doc_id", "quality")
-    scored = quality_model.score_quality(documents, documents.join(labels, "doc_id"))
+    scored = quality_model.score_quality(documents, table(spark, source_dir, "labels").where(remainder(3) != 1))
     return scored.select("doc_id", (remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -190,6 +190,14 @@ def test_added_tokens_in_a_text_keep_their_ids():
         assert ids == reference.encode(text, add_special_tokens=False).ids, text
 
 
+def test_endless_runs_of_one_character_are_packed():
+    from tokenizers import Tokenizer
+
+    reference = Tokenizer.from_file(TOKENIZER)
+    for text in (" " * 999_999, "\n" * 1_000_000, "a <|endoftext|>" + " " * 999_999 + "b", "a" * 300_000):
+        assert packing.token_ids(text, TOKENIZER).tolist() == reference.encode(text, add_special_tokens=False).ids
+
+
 def test_languages_and_texts_without_letters(spark, nothing):
     makers = {"aa": "abcde", "zz": "vwxyz"}
     rows = [(i, "".join(rnd.choices(makers[lang] + " ", k=200)), lang) for i, lang in enumerate(["aa", "zz"] * 20)]
@@ -203,11 +211,32 @@ def test_languages_and_texts_without_letters(spark, nothing):
 
 def test_quality_scores_separate_held_out_texts(spark, nothing):
     rows = [(i, prose(40) if i % 2 else " ".join(w + "***" for w in prose(40).split()), i % 2) for i in range(80)]
-    examples = spark.createDataFrame(rows[:60], "doc_id long, text string, quality int")
-    asked = spark.createDataFrame([*rows[60:], (99, None, None)], examples.schema)
-    got = {r.doc_id: r.score for r in quality_model.score_quality(asked, examples, buckets=1 << 12).collect()}
+    documents = spark.createDataFrame([*rows, (99, None, None), (100, "", None), (None, "x", None), (101, "é" * 3_000_000, None), (7, "again", 1)], "doc_id long, text string, label int")
+    labels = spark.createDataFrame([*((i, i % 2) for i in range(60)), (99, 1), (None, 0), (98, 0), (3, 1), (61, None)], "doc_id long, quality int")
+    got = {r.doc_id: r.score for r in quality_model.score_quality(documents, labels, buckets=1 << 12).collect()}
     assert min(got[i] for i, _, good in rows[60:] if good) > max(got[i] for i, _, good in rows[60:] if not good)
-    assert 0 <= got[99] <= 1
+    assert all(0 <= score <= 1 for score in got.values()) and len(got) == 84
+    unlearned = quality_model.score_quality(documents, labels.limit(0), buckets=1 << 12)
+    assert {r.score for r in unlearned.select("score").distinct().collect()} == {0.5}
+    assert quality_model.score_quality(nothing, labels, buckets=1 << 12).count() == 0
+
+
+def test_learned_texts_are_few_and_picked_by_id(spark):
+    documents = spark.range(500).selectExpr("id", "concat('text ', id) AS text")
+    labels = documents.selectExpr("id", "int(id % 2) AS label")
+    first = quality_model.labelled_texts(documents.repartition(7), labels, 40)
+    assert len(first) == 40 and first == quality_model.labelled_texts(documents, labels.repartition(3), 40)
+    assert all(int(text[5:]) % 2 == label for text, label in first)
+
+
+def test_features_follow_characters_not_bytes():
+    def found(text):
+        data = np.frombuffer(text.encode(), np.uint8)
+        return np.concatenate([kind for kind, _ in quality_model.features(data, np.array([0, len(data)]), 1 << 30)])
+
+    # one word, and of five characters four runs of two and two runs of four
+    assert len(found("abcde")) == len(found("äöü漢字")) == 1 + 4 + 2
+    assert len(np.intersect1d(found("漢字"), found("x漢字x"))) == 1
 
 
 def test_rules_reject_only_what_labels_certify(spark, nothing):
@@ -238,6 +267,25 @@ def test_text_after_scripts_that_hold_less_than_signs_is_kept():
     assert extraction.main_text("<svg><title/><path d=''/></svg><p>one</p><script>'</scripts>'") == "one"
 
 
+def test_articles_are_not_lost():
+    russian = "Сегодня в городе открылась большая выставка, на которой показали работы молодых художников со всей страны."
+    links = "<ul><li><a href=1>first link</a><li><a href=2>second link</a></ul>"
+    assert extraction.main_text(f"<article><h1>Links</h1>{links}<p>Short end.</p></article>") == "Links\nfirst link\nsecond link\nShort end."
+    assert extraction.main_text(f"<h1>Links</h1>{links}<p>Short end.</p>") == "Links\nShort end."
+    assert extraction.main_text(f"<div><a href=/>Домой</a></div><p>{russian}</p>") == russian
+    assert extraction.main_text(f"<div class='search-engine-guide'><p>{russian}</div><div class='nav-bar'>x</div><div id=site_search>y</div>") == russian
+    assert extraction.main_text("<p>We <span class=ad>buy <span>now</span> cheap</span> read.</p>") == "We read."
+
+
+def test_deep_pages_take_time_in_proportion():
+    import time
+
+    began = time.process_time()
+    assert extraction.main_text("<div>" * 200_000 + "text" + "</div></p>" * 200_000) == "text"
+    assert extraction.main_text("<p>" + "long text " * 1_000_000 + "</p>") == ("long text " * 1_000_000).strip()
+    assert time.process_time() - began < 60
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # made-up turns: the result of "a" is recorded first, "b" builds on "a", "c" and "d" on each other
     messages = spark.createDataFrame([
