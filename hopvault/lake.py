@@ -67,12 +67,13 @@ def source_id(source_dir: str) -> str:
 
 
 def job_root(spark: SparkSession, job: str, root: str | None = None, **params: object) -> str:
-    """The folder a job writes to: ``root`` when given, else a stable folder
-    for the job and its parameters under the lake root, so a rerun replaces
-    exactly the tables of the earlier run with the same parameters."""
+    """The folder a job writes to: a stable one for the job and its parameters
+    under the lake root, so a rerun replaces exactly the tables of the earlier
+    run with the same parameters. A ``root`` given by the caller holds one job's
+    tables of one source, so only the other parameters are added to it."""
     if root:
-        return root.rstrip("/")
-    parts = [lake_root(spark), job]
+        params.pop("source", None)
+    parts = [root.rstrip("/")] if root else [lake_root(spark), job]
     for key in sorted(params):
         value = params[key]
         text = value.isoformat() if isinstance(value, dt.date) else str(value)

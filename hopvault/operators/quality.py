@@ -28,12 +28,14 @@ GATE_CHECKS = (
 
 
 def _variant(raw: Column) -> Column:
-    return F.try_parse_json(raw)
+    """The required text fields with their JSON types. Fields are read one by
+    one, so a key that a record repeats spoils no other field; its last value counts."""
+    return F.from_json(raw, ", ".join(f"{field} variant" for field in REQUIRED_TEXT_FIELDS))
 
 
-def is_string_in(variant: Column, field: str) -> Column:
+def is_string_in(record: Column, field: str) -> Column:
     """True when the parsed record holds ``field`` as a JSON string."""
-    kind = F.schema_of_variant(F.try_variant_get(variant, f"$.{field}", "variant"))
+    kind = F.schema_of_variant(record.getField(field))
     return F.coalesce(kind == F.lit("STRING"), F.lit(False))
 
 

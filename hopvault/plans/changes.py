@@ -40,12 +40,17 @@ def diff_of(landing: DataFrame, current: dt.date, baseline: dt.date) -> DataFram
     """Checked diff rows of two days of ``landing``.
 
     Both days are parsed and keyed in one pass and materialized; the checks
-    and the diff then read the keyed records instead of the landed text.
+    and the diff then read the keyed records instead of the landed text. A current
+    day for which nothing was landed is an error, not an empty snapshot: taken as
+    one, it would mark every brewery as deleted. Without a baseline, as on a first
+    run, every brewery is inserted.
     """
     keyed = materialize(D.keyed_rows(snapshot_files(landing, {current, baseline}), by_day=True))
     problems = D.problems_by_day(keyed)
     for day in (baseline, current):
         found = problems.get(day)
+        if found is None and day == current:
+            raise D.SnapshotError(f"snapshot {day.isoformat()}: no file was landed for this day")
         if found is not None and not found.ok:
             raise D.SnapshotError(found.describe())
     records = keyed.where(F.col(KEY).isNotNull())

@@ -32,7 +32,7 @@ def type_pipeline(features: int = 1 << 15, reg: float = 0.02) -> Pipeline:
     """Tokens of the text, hashed term counts, IDF, multinomial regression."""
     return Pipeline(
         stages=[
-            RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\W+", minTokenLength=2),
+            RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{M}\p{N}]+", minTokenLength=1),
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=features),
             IDF(inputCol="tf", outputCol="features", minDocFreq=2),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=reg, family="multinomial"),

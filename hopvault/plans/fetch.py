@@ -14,9 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopvault.functions.dates import as_date, snapshot_date_of
+from hopvault.functions.dates import as_date
 from hopvault.functions.records import is_object, parse_record
-from hopvault.lake import job_root, source_id
+from hopvault.plans.defaults import default_run_date
+from hopvault.sources import landed
 from hopvault.sources.api import (
     announced_totals,
     is_good_page,
@@ -156,54 +157,26 @@ def landed_records(pages: DataFrame, meta: DataFrame, run_date: dt.date) -> Data
     ).select("run_date", "feed_id", "page", F.col("pos").cast("int"), "raw")
 
 
-LANDING_SCHEMA = "feed_id bigint, page int, pos int, raw string"
-
-
-def landing_paths(spark: SparkSession, source_dir: str, lake_root: str | None) -> str:
-    return job_root(spark, "landing", lake_root, source=source_id(source_dir))
-
-
 def land_day(spark: SparkSession, source_dir: str, run_date: dt.date, lake_root: str | None = None) -> str:
     """Write a run day's records as JSON lines into its own snapshot-date
-    folder (a rerun replaces that day only) and the announced totals beside
-    them for the gate; returns the day's folder."""
-    pages = read_pages(spark, source_dir)
+    folder, the announced totals beside them for the gate, and let them replace
+    any earlier landing of that day; returns the new folder."""
     meta = read_meta(spark, source_dir)
-    records = landed_records(pages, meta, run_date)
-    root = landing_paths(spark, source_dir, lake_root)
-    day_dir = f"{root}/records/snapshot_date={run_date.isoformat()}"
-    records.drop("run_date").write.mode("overwrite").json(day_dir)
+    records = landed_records(read_pages(spark, source_dir), meta, run_date)
+    root = landed.landing_root(spark, source_dir, lake_root)
+    folder = landed.new_day_folder(root, run_date)
+    records.drop("run_date").write.json(f"{folder}/records")
     totals = announced_totals(meta.where(F.col("run_date") == F.lit(run_date)))
-    totals.write.mode("overwrite").parquet(f"{root}/announced/run_date={run_date.isoformat()}")
-    return day_dir
-
-
-def read_landed_day(spark: SparkSession, day_dir: str, run_date: dt.date) -> DataFrame:
-    return spark.read.schema(LANDING_SCHEMA).json(day_dir).select(
-        F.lit(run_date).alias("run_date"), "feed_id", "page", "pos", "raw"
-    )
-
-
-def default_run_date(spark: SparkSession, source_dir: str) -> dt.date:
-    """The next pending run day: the earliest run day with page requests
-    after the latest landed snapshot day (the latest run day when every run
-    day is already landed)."""
-    landed = read_landing(spark, source_dir).select("file_name").distinct()
-    latest = landed.select(snapshot_date_of(F.col("file_name")).alias("d")).agg(F.max("d")).first()[0]
-    runs = read_pages(spark, source_dir).select("run_date").distinct()
-    if latest is not None:
-        pending = runs.where(F.col("run_date") > F.lit(latest)).agg(F.min("run_date")).first()[0]
-        if pending is not None:
-            return pending
-    return runs.agg(F.max("run_date")).first()[0]
+    totals.select("feed_id", "announced").write.parquet(f"{folder}/announced")
+    landed.publish_day(spark, root, run_date, folder)
+    return folder
 
 
 def api_to_landing(spark: SparkSession, source_dir: str, run_date=None, lake_root: str | None = None) -> DataFrame:
     """Land one run day from the recorded page replies and return the landed
     rows read back from the written JSON lines."""
     day = as_date(run_date) or default_run_date(spark, source_dir)
-    day_dir = land_day(spark, source_dir, day, lake_root)
-    return read_landed_day(spark, day_dir, day)
+    return landed.read_day(spark, land_day(spark, source_dir, day, lake_root), day).drop("attempt")
 
 
 PAGE_PLAN_SQL = (

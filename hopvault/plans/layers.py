@@ -82,9 +82,7 @@ def write_bronze(spark: SparkSession, diff: DataFrame, paths: LayerPaths, run_da
 
 
 def write_silver(spark: SparkSession, bronze: DataFrame, paths: LayerPaths) -> None:
-    """Split bronze into the star. Unknown labels stop the job before anything
-    is written."""
-    S.require_known_labels(bronze)
+    """Split bronze, whose labels must be known, into the star."""
     write_table(S.fact_table(bronze), paths.fact, partition_by=("country",), order_by=("id",))
     write_table(S.type_dimension(spark).coalesce(1), paths.type_dim)
     write_table(S.address_dimension(bronze), paths.address_dim)
@@ -115,11 +113,15 @@ def build_layers(
     lake_root: str | None = None,
     through: str = "gold",
 ) -> LayerPaths:
-    """Build bronze, then silver, then gold (stopping after ``through``)."""
+    """Build bronze, then silver, then gold (stopping after ``through``). An
+    unknown type label stops a job that goes beyond bronze before it writes anything."""
     landing = read_landing(spark, source_dir)
     cur, base = resolve_days(landing, current, baseline)
     paths = LayerPaths(job_root(spark, "layers", lake_root, source=source_id(source_dir), baseline=base, current=cur))
-    write_bronze(spark, diff_of(landing, cur, base), paths, cur)
+    diff = diff_of(landing, cur, base)
+    if through != "bronze":
+        S.require_known_labels(S.bronze_rows(diff))
+    write_bronze(spark, diff, paths, cur)
     if through == "bronze":
         return paths
     write_silver(spark, spark.read.parquet(paths.bronze), paths)

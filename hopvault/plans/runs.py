@@ -2,7 +2,7 @@
 up on every landed day after a stop.
 
 ``daily_run`` lands the day, gates it, and only then writes bronze, silver
-and gold. ``catch_up_runs`` gates every landed day in one job, chains each
+and gold; a ledger records every finished step, so a stopped run can go on. ``catch_up_runs`` gates every landed day in one job, chains each
 passing day to the latest earlier passing day, and diffs all pending pairs
 in one more job; outcomes are appended to a durable table so a restart skips
 the days already processed.
@@ -11,18 +11,23 @@ the days already processed.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopvault import ledger
 from hopvault.functions.dates import as_date
-from hopvault.lake import job_root, source_id, materialize, table_exists
+from hopvault.lake import job_root, source_id, materialize
 from hopvault.operators import diff as D
 from hopvault.operators import quality as Q
-from hopvault.plans.fetch import default_run_date, land_day, read_landed_day
+from hopvault.plans.defaults import default_run_date
+from hopvault.plans.fetch import land_day
 from hopvault.plans.layers import LayerPaths, write_bronze, write_gold, write_silver
+from hopvault.operators import star as S
 from hopvault.schema import BASELINE_DAY, CHANGE_DELETED, CHANGE_INSERTED, CHANGE_UPDATED, KEY, VALUE_FIELDS
+from hopvault.sources import landed
 from hopvault.sources.api import announced_totals, read_meta
 from hopvault.sources.landing import read_landing, snapshot_days, snapshot_files
 
@@ -35,6 +40,26 @@ def previous_snapshot_day(landing: DataFrame, run_date: dt.date) -> dt.date | No
     return row[0]
 
 
+STEPS = "run string, step string, folder string"
+
+
+class RunSteps:
+    """The finished steps of a run, kept in a ledger. With ``resume`` the latest
+    run is continued, otherwise a new one begins, for which nothing is finished."""
+
+    def __init__(self, spark: SparkSession, path: str, resume: bool) -> None:
+        self.spark, self.path = spark, path
+        rows = ledger.entries(spark, path, STEPS).orderBy("entry").collect() if resume else []
+        self.run = rows[-1].run if rows else uuid.uuid4().hex
+        self.done = {row.step: row.folder for row in rows if row.run == self.run}
+        if not rows:
+            self.finish("start")
+
+    def finish(self, step: str, folder: str = "") -> None:
+        ledger.append(self.spark, self.path, STEPS, (self.run, step, folder))
+        self.done[step] = folder
+
+
 def daily_run(
     spark: SparkSession,
     source_dir: str,
@@ -49,8 +74,8 @@ def daily_run(
     number of gold rows written.
 
     A failing check raises ``GateFailure`` before any bronze write. A rerun
-    replaces the day's outputs; with ``resume`` the layers already complete
-    for the day are kept and the run continues at the first missing one.
+    replaces the day's outputs; with ``resume`` the latest run of the same day
+    and baseline goes on at the first layer that it did not finish.
     ``domain`` is the gate's type-check mode (see ``quality.gate_report``).
     """
     if baseline_mode not in BASELINE_MODES:
@@ -64,29 +89,30 @@ def daily_run(
         base_day = BASELINE_DAY
     else:
         base_day = previous_snapshot_day(landing, day)
-    root = job_root(spark, "daily_run", lake_root, source=source_id(source_dir), run_date=day, baseline=baseline_mode)
-    paths = LayerPaths(root)
-
-    landing_root = job_root(spark, "landing", lake_root, source=source_id(source_dir))
-    day_dir = f"{landing_root}/records/snapshot_date={day.isoformat()}"
-    landed_marker = f"{landing_root}/announced/run_date={day.isoformat()}"
-    if not (resume and table_exists(spark, landed_marker)):
-        day_dir = land_day(spark, source_dir, day, lake_root)
-    landed = read_landed_day(spark, day_dir, day).withColumnRenamed("run_date", "snapshot_date")
-    rows = landed.select("snapshot_date", "feed_id", "page", "pos", "raw").distinct()
-    Q.enforce(Q.gate_report(rows, totals, domain, [day]))
-
-    if not (resume and table_exists(spark, paths.change_counts)):
-        current = D.require_diffable(materialize(D.keyed_rows(landed)), day)
+    paths = LayerPaths(job_root(spark, "daily_run", lake_root, source=source_id(source_dir), run_date=day, baseline=base_day or "none"))
+    steps = RunSteps(spark, f"{paths.root}/steps", resume)
+
+    if "landing" not in steps.done:
+        steps.finish("landing", land_day(spark, source_dir, day, lake_root))
+    served = landed.read_day(spark, steps.done["landing"], day).withColumnRenamed("run_date", "snapshot_date")
+    if "bronze" not in steps.done:
+        rows = served.select("snapshot_date", "feed_id", "page", "pos", "raw").distinct()
+        Q.enforce(Q.gate_report(rows, totals, domain, [day]))
+        current = D.require_diffable(materialize(D.keyed_rows(served)), day)
         if base_day is None:
             baseline = current.limit(0)
         else:
             baseline = D.require_diffable(materialize(D.keyed_snapshot(landing, base_day)), base_day)
-        write_bronze(spark, D.diff_records(baseline, current), paths, day)
-    if not (resume and table_exists(spark, paths.additional_dim)):
+        diff = D.diff_records(baseline, current)
+        S.require_known_labels(S.bronze_rows(diff))
+        write_bronze(spark, diff, paths, day)
+        steps.finish("bronze")
+    if "silver" not in steps.done:
         write_silver(spark, spark.read.parquet(paths.bronze), paths)
-    if not (resume and table_exists(spark, paths.gold)):
+        steps.finish("silver")
+    if "gold" not in steps.done:
         write_gold(spark, paths)
+        steps.finish("gold")
     counts = spark.read.parquet(paths.change_counts).first()
     gold_rows = spark.read.parquet(paths.gold).count()
     return spark.createDataFrame(

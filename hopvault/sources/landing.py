@@ -129,8 +129,8 @@ def snapshot_days(landing: DataFrame) -> DataFrame:
 
 
 def latest_snapshot_day(landing: DataFrame) -> dt.date:
-    """The latest snapshot day (a single value brought to the driver)."""
-    row = snapshot_days(landing).agg(F.max("snapshot_date").alias("d")).first()
+    """The latest snapshot day besides the fixed baseline (a single value brought to the driver)."""
+    row = snapshot_days(landing).where(F.col("snapshot_date") != F.lit(BASELINE_DAY)).agg(F.max("snapshot_date").alias("d")).first()
     if row is None or row["d"] is None:
         raise ValueError("no snapshot file is landed")
     return row["d"]

@@ -166,4 +166,12 @@ def test_unknown_label_stops_silver(spark, tmp_path):
     folder = write_tables(spark, str(tmp_path / "label"), landing=rows)
     with pytest.raises(UnknownLabelError, match="cidery"):
         layers.bronze_to_silver(spark, folder, CUR, lake_root=str(tmp_path / "lake"))
-    assert not (tmp_path / "lake" / "silver").exists()
+    assert not list((tmp_path / "lake").rglob("*.parquet"))
+
+
+def test_a_day_that_was_never_landed_deletes_nothing(spark, pair_dir, tmp_path):
+    bronze = layers.landing_to_bronze(spark, pair_dir, CUR, lake_root=str(tmp_path)).collect()
+    before = sorted(tmp_path.rglob("*"))
+    with pytest.raises(SnapshotError, match="1999-01-01: no file was landed"):
+        layers.landing_to_bronze(spark, pair_dir, dt.date(1999, 1, 1), lake_root=str(tmp_path))
+    assert bronze and sorted(tmp_path.rglob("*")) == before

@@ -1,6 +1,7 @@
 """The landing gate on one failing input per check, and the per-day checks."""
 
 import datetime as dt
+import json
 
 import pytest
 
@@ -175,3 +176,12 @@ def test_only_whole_json_values_and_numbers_count(spark):
     assert [r.a for r in got] == [False] * 4 + [True, False, True, False, False]
     numbers = spark.createDataFrame([(t,) for t in ("1.5", "-2e3", "NaN", "1.5d", "")], "t string")
     assert [r[0] for r in numbers.select(as_number(numbers.t)).collect()] == [1.5, -2000.0, None, None, None]
+
+
+def test_a_repeated_key_spoils_no_other_field(spark, tmp_path):
+    served = json.dumps(record("k1"))
+    # made up for the test: one record repeats its phone, one its name with another type
+    recs = [served[:-1] + ', "phone": "1"}', served.replace("k1", "k2")[:-1] + ', "name": 7}', record("k3", city=None)]
+    folder = write_tables(spark, str(tmp_path / "keys"), landing=landing_rows(FILE, recs))
+    found = {r.field: r.violations for r in checks.check_field_types(spark, folder).collect()}
+    assert found == {"id": 0, "name": 1, "brewery_type": 0, "address_1": 0, "city": 1, "country": 0, "state": 0}

@@ -156,3 +156,10 @@ def test_duplicate_listings_match_union_find_on_landed_data(spark, sf01):
     expected = {node: (label, sizes[label]) for node, label in labels.items() if sizes[label] >= 2}
     got = {r.id: (r.cluster_id, r.cluster_size) for r in clusters.duplicate_listing_clusters(spark, sf01).collect()}
     assert got == expected
+
+
+def test_type_tokens_keep_every_letter(spark):
+    from hopvault.plans.classify import type_pipeline
+
+    texts = spark.createDataFrame([("café ñandú 東京 é-3 b",)], "text string")
+    assert type_pipeline().getStages()[0].transform(texts).first().tokens == ["café", "ñandú", "東京", "é", "3", "b"]

@@ -62,8 +62,8 @@ def test_reads_every_page(spark, tmp_path, monkeypatch):
 def test_failing_page_is_named(tmp_path, monkeypatch):
     serve(str(tmp_path), 120, broken={2})
     monkeypatch.setattr(paged, "fetch_text", FolderOpener(str(tmp_path)))
-    reader = paged.PagedReader({"url": "http://source.example/breweries"}, None)
-    with pytest.raises(paged.PageFetchError, match="page 2"):
+    reader = paged.PagedReader({"url": "http://source.example/breweries", "wait": "0"}, None)
+    with pytest.raises(paged.PageFetchError, match="page 2 answered 500"):
         [r for p in reader.partitions() for r in reader.read(p)]
 
 
@@ -86,3 +86,25 @@ def test_resume_fetches_only_named_pages(tmp_path, monkeypatch):
     reader = paged.PagedReader({"url": "http://source.example/breweries", "pages": "2,4-5", "pages_per_partition": "2"}, None)
     rows = [r for p in reader.partitions() for r in reader.read(p)]
     assert sorted({r[0] for r in rows}) == [2, 4, 5] and len(rows) == 140
+
+
+@pytest.mark.parametrize("body,elements", [
+    ("[]", []), (" [ ] \n", []), ('[{"a": "]\\"[,"} , 1.50,null]', ['{"a": "]\\"[,"}', "1.50", "null"]), ("[1,]", None), ("[,1]", None), ("[1", None),
+    ("[1] 2", None), ("{}", None), ("", None), ("[NaN]", None), ("[1 2]", None), ("[" * 100_000, None), ("[1e999, " + "9" * 5000 + "]", ["1e999", "9" * 5000]),
+])
+def test_elements_are_cut_out_as_served(body, elements):
+    assert paged.array_elements(body) == elements
+
+
+def test_failed_requests_are_repeated_together_after_one_wait(monkeypatch):
+    waits, asked = [], []
+    monkeypatch.setattr(paged.time, "sleep", waits.append)
+
+    def ask(page, attempt):
+        asked.append(page)
+        return (200, "[7]") if page % 3 < attempt else (503, "")
+
+    rows = list(paged.ask_until_good(range(6), ask, paged.page_elements))
+    assert asked == [0, 1, 2, 3, 4, 5, 1, 2, 4, 5, 2, 5] and waits == [5.0, 5.0]
+    assert sorted(rows) == [(page, page % 3 + 1, 200, ["7"]) for page in range(6)]
+    assert [row[1:] for row in paged.ask_until_good([1], lambda page, attempt: (404, ""), paged.page_elements)] == [(3, 404, None)]

@@ -1,6 +1,7 @@
 """Daily runs and catch-up: gate before write, resume, and restart independence."""
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -22,7 +23,34 @@ def test_failing_gate_writes_no_bronze(spark, sf001, tmp_path):
     root = str(tmp_path / "lake")
     with pytest.raises(GateFailure):
         runs.daily_run(spark, sf001, "2026-03-12", lake_root=root)
-    assert not os.path.exists(os.path.join(root, "bronze"))
+    assert os.path.exists(root) and not glob.glob(f"{root}/**/bronze", recursive=True)
+
+
+@pytest.mark.parametrize("layer", ["write_bronze", "write_silver", "write_gold"])
+def test_stopped_run_goes_on_where_it_stopped(spark, sf001, tmp_path, monkeypatch, layer):
+    root, done = str(tmp_path), []
+
+    def stop(*args):
+        raise InterruptedError(layer)
+
+    complete = runs.daily_run(spark, sf001, "2026-03-11", lake_root=root, domain="subset").first()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(runs, layer, stop)
+        runs.daily_run(spark, sf001, "2026-03-11", lake_root=root, domain="subset")
+    for name in ("land_day", "write_bronze", "write_silver", "write_gold"):
+        step = getattr(runs, name)
+        monkeypatch.setattr(runs, name, lambda *args, name=name, step=step: (done.append(name), step(*args))[1])
+    assert runs.daily_run(spark, sf001, "2026-03-11", lake_root=root, resume=True, domain="subset").first() == complete
+    assert done == ["write_bronze", "write_silver", "write_gold"][["write_bronze", "write_silver", "write_gold"].index(layer):]
+
+
+def test_runs_of_other_days_and_baselines_are_not_resumed(spark, sf001, tmp_path):
+    root = str(tmp_path)
+    fixed = runs.daily_run(spark, sf001, "2026-03-11", lake_root=root, domain="subset").first()
+    previous = runs.daily_run(spark, sf001, "2026-03-11", "previous", lake_root=root, resume=True, domain="subset").first()
+    assert previous != fixed and previous == runs.daily_run(spark, sf001, "2026-03-11", "previous", lake_root=str(tmp_path / "new"), domain="subset").first()
+    with pytest.raises(GateFailure):
+        runs.daily_run(spark, sf001, "2026-03-12", lake_root=root, resume=True, domain="subset")
 
 
 def test_catch_up_result_does_not_depend_on_a_stop(spark, sf001, tmp_path):
