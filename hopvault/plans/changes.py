@@ -36,29 +36,35 @@ def resolve_days(landing: DataFrame, current, baseline) -> tuple[dt.date, dt.dat
     return cur, as_date(baseline) or BASELINE_DAY
 
 
-def diff_of(landing: DataFrame, current: dt.date, baseline: dt.date) -> DataFrame:
-    """Checked diff rows of two days of ``landing``.
+class KeyedDays:
+    """The keyed records of some days, parsed in one pass and materialized: checks
+    and diffs read them instead of the landed text."""
+
+    def __init__(self, landing: DataFrame, days: set[dt.date]) -> None:
+        self.rows = materialize(D.keyed_rows(snapshot_files(landing, days), by_day=True))
+        self.problems = D.problems_by_day(self.rows)
+
+    def diff(self, current: dt.date, baseline: dt.date) -> DataFrame:
+        """Checked diff rows of two of the days.
+
+        A current day for which nothing was landed is an error, not an empty
+        snapshot: taken as one, it would mark every brewery as deleted. Without a
+        baseline, as on a first run, every brewery is inserted.
+        """
+        for day in (baseline, current):
+            found = self.problems.get(day)
+            if found is None and day == current:
+                raise D.SnapshotError(f"snapshot {day.isoformat()}: no file was landed for this day")
+            if found is not None and not found.ok:
+                raise D.SnapshotError(found.describe())
+        keyed = self.rows.where(F.col(KEY).isNotNull())
+        old, new = (keyed.where(F.col("snapshot_date") == F.lit(day)).select(*RECORD_FIELDS) for day in (baseline, current))
+        return D.diff_records(old, new)
 
-    Both days are parsed and keyed in one pass and materialized; the checks
-    and the diff then read the keyed records instead of the landed text. A current
-    day for which nothing was landed is an error, not an empty snapshot: taken as
-    one, it would mark every brewery as deleted. Without a baseline, as on a first
-    run, every brewery is inserted.
-    """
-    keyed = materialize(D.keyed_rows(snapshot_files(landing, {current, baseline}), by_day=True))
-    problems = D.problems_by_day(keyed)
-    for day in (baseline, current):
-        found = problems.get(day)
-        if found is None and day == current:
-            raise D.SnapshotError(f"snapshot {day.isoformat()}: no file was landed for this day")
-        if found is not None and not found.ok:
-            raise D.SnapshotError(found.describe())
-    records = keyed.where(F.col(KEY).isNotNull())
-
-    def side(day):
-        return records.where(F.col("snapshot_date") == F.lit(day)).select(*RECORD_FIELDS)
-
-    return D.diff_records(side(baseline), side(current))
+
+def diff_of(landing: DataFrame, current: dt.date, baseline: dt.date) -> DataFrame:
+    """Checked diff rows of two days of ``landing``."""
+    return KeyedDays(landing, {current, baseline}).diff(current, baseline)
 
 
 def load_diff(spark: SparkSession, source_dir: str, current=None, baseline=BASELINE_DAY) -> DataFrame:

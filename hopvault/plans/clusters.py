@@ -1,4 +1,4 @@
-"""Grouping breweries: probable duplicate listings and geographic regions."""
+"""Relating breweries: probable duplicate listings, geographic regions, nearest neighbours."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from hopvault.functions.text import phone_digits, website_host
 from hopvault.operators.graph import connected_components
+from hopvault.operators.nearest import nearest_points
+from hopvault.plans import sql
 from hopvault.plans.profiles import day_view
 from hopvault.schema import KEY
 
@@ -83,3 +85,24 @@ def virtual_region_clusters(
     return assigned.join(F.broadcast(centre_df), "region").select(
         KEY, "region", "latitude", "longitude", "center_latitude", "center_longitude"
     )
+
+
+def nearest_brewery(spark: SparkSession, source_dir: str, day=None) -> DataFrame:
+    """For every brewery of a day with usable coordinates, the nearest other one
+    anywhere and its distance in kilometres; the smallest id of equally near ones."""
+    usable = "longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90"
+    found = nearest_points(day_view(spark, source_dir, day).where(usable).select(KEY, "longitude", "latitude"))
+    return found.select(KEY, "nearest_id", F.col("distance").alias("distance_km"))
+
+
+# Reference SQL (DuckDB): every brewery against every other.
+_ANGLE = (
+    "2 * asin(sqrt(least(1, pow(sin(radians(b.latitude - a.latitude) / 2), 2) + cos(radians(a.latitude)) "
+    "* cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2))))"
+)
+NEAREST_BREWERY_SQL = (
+    "WITH " + sql.daily_views_cte("v") + f", p AS (SELECT id, longitude, latitude FROM v WHERE snapshot_date = "
+    f"(SELECT max({sql.SNAPSHOT_DATE}) FROM landing_records) AND longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90), "
+    f"d AS (SELECT a.id, b.id AS other, {_ANGLE} * 6371 AS km FROM p a LEFT JOIN p b ON a.id <> b.id) "
+    "SELECT id, arg_min(other, (km, other)) AS nearest_id, min(km) AS distance_km FROM d GROUP BY id"
+)

@@ -12,13 +12,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException, ParseException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hopvault import ledger
 from hopvault.functions.dates import as_date
+from hopvault.lake import job_root, source_id, write_table
 from hopvault.operators.ranking import with_position
 from hopvault.plans import sql
-from hopvault.schema import COORDINATE_FIELDS, RECORD_FIELDS, TEXT_FIELDS
+from hopvault.schema import COORDINATE_FIELDS, PAGE_SIZE, RECORD_FIELDS, TEXT_FIELDS
 from hopvault.sources.landing import POSITION, latest_snapshot_day, read_landing, snapshot_rows, typed_rows
 
 TYPED_COLUMNS = (*POSITION, *RECORD_FIELDS)
@@ -123,6 +125,46 @@ def sorted_rows(
     return ranked.select("position", *TYPED_COLUMNS)
 
 
+ORDERS = "sort_column string, folder string"
+#: Pages that one part of a stored order holds.
+PART_PAGES = 1000
+
+
+def browse_root(spark: SparkSession, source_dir: str, lake_root: str | None) -> str:
+    return job_root(spark, "browse_order", lake_root, source=source_id(source_dir))
+
+
+def stored_browse_order(spark: SparkSession, source_dir: str, column: str = "name", lake_root: str | None = None) -> DataFrame:
+    """Store the records of all landed days sorted by ``column``, in numbered pages
+    of 50 rows, and return them. Nulls come last; ties go by day and source position.
+    The order is stored in parts of many pages, so ``open_page`` reads one part."""
+    if column not in RECORD_FIELDS:
+        raise ValueError(f"unknown sort column: {column!r}")
+    rows = typed_rows(snapshot_rows(read_landing(spark, source_dir)))
+    placed = with_position(rows, [F.col(column).asc_nulls_last(), F.col("snapshot_date"), *map(F.col, POSITION)])
+    page = F.floor((F.col("position") - 1) / PAGE_SIZE)
+    paged = placed.select((page + 1).alias("view_page"), ((F.col("position") - 1) % PAGE_SIZE + 1).cast("int").alias("view_row"), "snapshot_date", *POSITION, *RECORD_FIELDS)
+    root = browse_root(spark, source_dir, lake_root)
+    folder = ledger.new_folder(root)
+    write_table(paged.withColumn("part", page_part(F.col("view_page"))), folder, partition_by=("part",), order_by=("view_page", "view_row"))
+    ledger.append(spark, f"{root}/orders", ORDERS, (column, folder))
+    return spark.read.parquet(folder).drop("part")
+
+
+def page_part(page: Column) -> Column:
+    return F.floor((page - 1) / PART_PAGES).cast("long")
+
+
+def open_page(spark: SparkSession, source_dir: str, page: int, column: str = "name", lake_root: str | None = None) -> DataFrame:
+    """The rows of one page of a stored order, in order; only its part is read."""
+    orders = ledger.latest(spark, f"{browse_root(spark, source_dir, lake_root)}/orders", ORDERS, "sort_column")
+    stored = orders.where(F.col("sort_column") == column).first()
+    if stored is None:
+        raise LookupError(f"no order by {column} is stored")
+    rows = spark.read.parquet(stored.folder).where((F.col("part") == (page - 1) // PART_PAGES) & (F.col("view_page") == page))
+    return rows.drop("part").orderBy("view_row")
+
+
 def row_page(
     spark: SparkSession,
     source_dir: str,
@@ -133,11 +175,15 @@ def row_page(
     offset: int = 0,
     count: int = 50,
 ) -> DataFrame:
-    """Rows at positions offset+1 to offset+count of ``sorted_rows``."""
+    """Rows at positions offset+1 to offset+count of ``sorted_rows``, without
+    sorting the rest: every task keeps its first rows only. Each call reads the day
+    anew; ``stored_browse_order`` serves paging through many pages."""
     if offset < 0 or count < 0:
         raise ValueError("offset and count must not be negative")
-    ranked = sorted_rows(spark, source_dir, day, conditions, column, descending)
-    return ranked.where((F.col("position") > offset) & (F.col("position") <= offset + count))
+    order = sort_order(column, descending)
+    page = filter_by_conditions(spark, source_dir, day, conditions).orderBy(*order).offset(offset).limit(count)
+    place = F.row_number().over(Window.orderBy(*order)) + F.lit(offset).cast("long")
+    return page.select(place.alias("position"), *TYPED_COLUMNS)
 
 
 _TYPED_LATEST = "WITH " + sql.snapshot_cte("t", sql.LATEST_FILE) + " "
@@ -166,3 +212,8 @@ SORTED_ROWS_SQL = (
     "AS position, * FROM t"
 )
 ROW_PAGE_SQL = "SELECT * FROM (" + SORTED_ROWS_SQL + ") WHERE position BETWEEN 1 AND 50"
+STORED_BROWSE_ORDER_SQL = (
+    "WITH " + sql.all_snapshots_cte("t") + ", o AS (SELECT row_number() OVER (ORDER BY name ASC NULLS LAST, snapshot_date, "
+    "feed_id, page, pos) - 1 AS place, * FROM t) SELECT place // 50 + 1 AS view_page, CAST(place % 50 + 1 AS INTEGER) AS view_row, "
+    "* EXCLUDE (place) FROM o"
+)

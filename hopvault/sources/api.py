@@ -44,7 +44,8 @@ def announced_total(body: Column) -> Column:
 
 def announced_totals(meta: DataFrame) -> DataFrame:
     """Announced total per (run_date, feed_id): the latest 200 reply whose
-    total reads as a whole number. Pairs without such a reply have null."""
+    total reads as a whole number, of several at once the largest total. Pairs
+    without such a reply have null."""
     usable = meta.select(
         "run_date",
         "feed_id",
@@ -52,7 +53,7 @@ def announced_totals(meta: DataFrame) -> DataFrame:
         F.when(F.col("http_status") == 200, announced_total(F.col("body"))).alias("total"),
     )
     return usable.groupBy("run_date", "feed_id").agg(
-        F.max_by(F.col("total"), F.when(F.col("total").isNotNull(), F.col("requested_at"))).alias("announced")
+        F.max(F.when(F.col("total").isNotNull(), F.struct("requested_at", "total"))).getField("total").alias("announced")
     )
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from hopvault.plans import changes, checks, explore, fetch, history, layers, profiles, scans
+from hopvault.plans import audits, changes, checks, clusters, defaults, explore, fetch, history, layers, profiles, scans, versions
 
 from oracle import assert_same
 
@@ -62,6 +62,13 @@ CASES = [
     (explore.numeric_histogram, explore.NUMERIC_HISTOGRAM_SQL),
     (explore.sorted_rows, explore.SORTED_ROWS_SQL),
     (explore.row_page, explore.ROW_PAGE_SQL),
+    (defaults.default_parameters, defaults.DEFAULT_PARAMETERS_SQL),
+    (clusters.nearest_brewery, clusters.NEAREST_BREWERY_SQL),
+    (versions.gold_from_changes, versions.GOLD_FROM_CHANGES_SQL),
+    (explore.stored_browse_order, explore.STORED_BROWSE_ORDER_SQL),
+    (audits.restated_change_counts, audits.RESTATED_CHANGE_COUNTS_SQL),
+    (audits.false_deletions, audits.FALSE_DELETIONS_SQL),
+    (audits.served_schema_history, audits.SERVED_SCHEMA_HISTORY_SQL),
 ]
 
 
@@ -72,7 +79,8 @@ def test_matches_reference_sql(spark, sf01, job, statement):
 
 ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "snapshot_diff", "landing_quality_gate", "change_log_history", "column_profile", "check_type_domain",
-    "landing_file_audit", "sorted_rows", "silver_to_gold",
+    "landing_file_audit", "sorted_rows", "silver_to_gold", "nearest_brewery", "gold_from_changes", "stored_browse_order",
+    "restated_change_counts", "false_deletions", "served_schema_history", "default_parameters",
 }]
 
 
