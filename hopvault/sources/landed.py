@@ -29,14 +29,14 @@ def new_day_folder(root: str, run_date: dt.date) -> str:
     return ledger.new_folder(f"{root}/snapshot_date={run_date.isoformat()}")
 
 
-def publish_day(spark: SparkSession, root: str, run_date: dt.date, folder: str) -> None:
-    """Let a fully written folder be the day's landing from now on."""
+def publish_day(spark: SparkSession, root: str, run_date: dt.date, folder: str | None) -> None:
+    """Let a fully written folder be the day's landing from now on; with None the day has none any more."""
     ledger.append(spark, f"{root}/days", DAYS, (run_date, folder))
 
 
 def published_days(spark: SparkSession, root: str) -> dict[dt.date, str]:
     """The folder of every landed run day."""
-    return {row.run_date: row.folder for row in ledger.latest(spark, f"{root}/days", DAYS, "run_date").collect()}
+    return {row.run_date: row.folder for row in ledger.latest(spark, f"{root}/days", DAYS, "run_date").collect() if row.folder}
 
 
 def read_day(spark: SparkSession, folder: str, run_date: dt.date) -> DataFrame:
