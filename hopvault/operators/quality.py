@@ -1,7 +1,9 @@
 """Data-quality checks over landed snapshot rows.
 
 Every check is an aggregation grouped by ``snapshot_date``, so one job checks
-any number of days. Rows are the distinct snapshot rows with ``raw``.
+any number of days. Rows are landed rows of snapshot files, with ``raw``; copies
+count once. They are told apart only after each row is reduced to what the check
+needs, so no record text is shuffled.
 """
 
 from __future__ import annotations
@@ -39,31 +41,35 @@ def is_string_in(record: Column, field: str) -> Column:
     return F.coalesce(kind == F.lit("STRING"), F.lit(False))
 
 
+def once(rows: DataFrame, *columns: str | Column) -> DataFrame:
+    """The day, position and ``columns`` of every landed row, copies left out."""
+    return rows.select("snapshot_date", *POSITION, F.xxhash64("raw").alias("text_key"), *columns).distinct()
+
+
 def with_checks_input(rows: DataFrame, fields: tuple[str, ...] = RECORD_FIELDS) -> DataFrame:
-    """Add ``ok`` (is a JSON object) and typed ``fields`` to snapshot rows."""
-    return with_fields(rows, fields, ok="ok")
+    """Landed rows once each, with ``ok`` (is a JSON object) and typed ``fields``."""
+    return once(with_fields(rows.select("snapshot_date", *POSITION, "raw"), fields, ok="ok"), "ok", *fields)
+
+
+def _faults(rows: DataFrame, faults: Column, names: tuple[str, ...], name_col: str, value_col: str) -> DataFrame:
+    """Per day and name, the rows whose list of ``faults`` holds the name."""
+    found = once(rows, faults.alias("faults"))
+    wide = found.groupBy("snapshot_date").agg(*(F.count_if(F.array_contains("faults", name)).alias(name) for name in names))
+    return _unpivot(wide, names, name_col, value_col)
 
 
 def missing_keys(rows: DataFrame) -> DataFrame:
     """(snapshot_date, key_name, missing): parseable rows lacking each key."""
-    keyed = rows.select("snapshot_date", F.when(is_object(F.col("raw")), record_keys(F.col("raw"))).alias("keys"))
-    aggs = [
-        F.count_if(F.col("keys").isNotNull() & ~F.array_contains(F.col("keys"), F.lit(k))).alias(k)
-        for k in RECORD_FIELDS
-    ]
-    wide = keyed.groupBy("snapshot_date").agg(*aggs)
-    return _unpivot(wide, RECORD_FIELDS, "key_name", "missing")
+    lacking = F.array_except(F.array(*map(F.lit, RECORD_FIELDS)), record_keys(F.col("raw")))
+    return _faults(rows, F.when(is_object(F.col("raw")), lacking), RECORD_FIELDS, "key_name", "missing")
 
 
 def field_type_violations(rows: DataFrame) -> DataFrame:
     """(snapshot_date, field, violations): parseable rows where a required text
     field is absent, null or not a JSON string."""
-    parsed = rows.select(
-        "snapshot_date", is_object(F.col("raw")).alias("ok"), _variant(F.col("raw")).alias("v")
-    )
-    aggs = [F.count_if(F.col("ok") & ~is_string_in(F.col("v"), f)).alias(f) for f in REQUIRED_TEXT_FIELDS]
-    wide = parsed.groupBy("snapshot_date").agg(*aggs)
-    return _unpivot(wide, REQUIRED_TEXT_FIELDS, "field", "violations")
+    parsed = rows.withColumn("record", _variant(F.col("raw")))
+    wrong = F.array_compact(F.array(*(F.when(~is_string_in(F.col("record"), name), F.lit(name)) for name in REQUIRED_TEXT_FIELDS)))
+    return _faults(parsed, F.when(is_object(F.col("raw")), wrong), REQUIRED_TEXT_FIELDS, "field", "violations")
 
 
 def _unpivot(wide: DataFrame, names: tuple[str, ...], name_col: str, value_col: str) -> DataFrame:
@@ -127,7 +133,7 @@ def day_announced(rows: DataFrame, totals: DataFrame) -> DataFrame:
 
 def row_counts(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """(snapshot_date, records, announced, difference) per snapshot day."""
-    records = rows.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("records"))
+    records = once(rows).groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("records"))
     joined = records.join(day_announced(rows, totals), "snapshot_date", "left")
     return joined.select(
         "snapshot_date", "records", "announced", (F.col("records") - F.col("announced")).alias("difference")
@@ -138,7 +144,7 @@ def gate_report(rows: DataFrame, totals: DataFrame, domain: str = "equal", days:
     """The seven landing checks per snapshot day, in order, with the first
     failing check of the day on every row.
 
-    ``rows`` are distinct snapshot rows of any number of days; ``totals`` the
+    ``rows`` are landed rows of any number of days; ``totals`` the
     announced totals per (run_date, feed_id). With ``domain="equal"`` the
     observed labels must be exactly the thirteen (a label never seen fails);
     with ``domain="subset"`` only labels outside the thirteen fail. Each of
@@ -147,14 +153,11 @@ def gate_report(rows: DataFrame, totals: DataFrame, domain: str = "equal", days:
     """
     if domain not in ("equal", "subset"):
         raise ValueError("domain must be 'equal' or 'subset'")
-    parsed = materialize(
-        with_fields(rows.select("snapshot_date", *POSITION, "raw"), ("id", "name", "brewery_type"), ok="ok")
-    )
-    first = F.min_by(F.col("raw"), F.struct(*POSITION))
+    parsed = materialize(with_checks_input(rows, ("id", "name", "brewery_type")))
+    first = rows.groupBy("snapshot_date").agg(F.min_by(F.col("raw"), F.struct(*POSITION)).alias("first_raw"))
     base = parsed.groupBy("snapshot_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(~F.col("ok")).alias("not_object"),
-        first.alias("first_raw"),
         F.count_if(F.col("ok") & F.col("id").isNotNull()).alias("keyed_rows"),
         F.count_if(F.col("ok") & F.col("name").isNull()).alias("null_names"),
     )
@@ -184,7 +187,8 @@ def gate_report(rows: DataFrame, totals: DataFrame, domain: str = "equal", days:
         (F.when(is_string_in(v, f), 0).otherwise(1) for f in REQUIRED_TEXT_FIELDS), F.lit(0)
     )
     joined = (
-        base.join(distinct_ids, "snapshot_date", "left")
+        base.join(first, "snapshot_date")
+        .join(distinct_ids, "snapshot_date", "left")
         .join(label_problems, "snapshot_date", "left")
         .join(day_announced(parsed, totals), "snapshot_date", "left")
     )

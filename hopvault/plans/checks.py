@@ -12,7 +12,7 @@ from hopvault.operators import quality as Q
 from hopvault.plans import sql
 from hopvault.schema import BREWERY_TYPES, RECORD_FIELDS, REQUIRED_TEXT_FIELDS
 from hopvault.sources.api import announced_totals, is_json_array, read_meta, read_pages
-from hopvault.sources.landing import POSITION, latest_snapshot_day, read_landing, snapshot_rows
+from hopvault.sources.landing import POSITION, latest_snapshot_day, read_landing, snapshot_files, snapshot_rows
 
 
 def check_payload_array(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -28,34 +28,34 @@ def check_payload_array(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_required_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per snapshot day and source key: parseable records lacking the key."""
-    return Q.missing_keys(snapshot_rows(read_landing(spark, source_dir)))
+    return Q.missing_keys(snapshot_files(read_landing(spark, source_dir)))
 
 
 def check_field_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per snapshot day and required text field: parseable records where the
     field is not a non-null JSON string."""
-    return Q.field_type_violations(snapshot_rows(read_landing(spark, source_dir)))
+    return Q.field_type_violations(snapshot_files(read_landing(spark, source_dir)))
 
 
 def check_unique_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ids found at two or more positions of a snapshot day."""
-    return Q.repeated_ids(snapshot_rows(read_landing(spark, source_dir)))
+    return Q.repeated_ids(snapshot_files(read_landing(spark, source_dir)))
 
 
 def check_type_domain(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unknown type labels and allowed labels never seen, per snapshot day."""
-    return Q.type_domain_problems(snapshot_rows(read_landing(spark, source_dir)))
+    return Q.type_domain_problems(snapshot_files(read_landing(spark, source_dir)))
 
 
 def check_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landed records against the announced total, per snapshot day."""
-    rows = snapshot_rows(read_landing(spark, source_dir), include_baseline=False)
+    rows = snapshot_files(read_landing(spark, source_dir), include_baseline=False)
     return Q.row_counts(rows, announced_totals(read_meta(spark, source_dir)))
 
 
 def check_name_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records with a null or absent name, and with an empty name, per day."""
-    return Q.name_nulls(snapshot_rows(read_landing(spark, source_dir)))
+    return Q.name_nulls(snapshot_files(read_landing(spark, source_dir)))
 
 
 def landing_quality_gate(spark: SparkSession, source_dir: str, day=None, domain: str = "equal") -> DataFrame:
@@ -65,7 +65,7 @@ def landing_quality_gate(spark: SparkSession, source_dir: str, day=None, domain:
     day that lacks some type labels pass the type check."""
     landing = read_landing(spark, source_dir)
     d = as_date(day) or latest_snapshot_day(landing)
-    report = Q.gate_report(snapshot_rows(landing, [d]), announced_totals(read_meta(spark, source_dir)), domain, [d])
+    report = Q.gate_report(snapshot_files(landing, [d]), announced_totals(read_meta(spark, source_dir)), domain, [d])
     return report.select("check_order", "check", "column", "violations", "passed", "first_failure")
 
 
@@ -73,7 +73,7 @@ def landing_gate_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The seven landing checks for every landed snapshot day (the fixed
     baseline excluded) in one job: which day would pass the gate, and which
     check stops each failing day."""
-    rows = snapshot_rows(read_landing(spark, source_dir), include_baseline=False)
+    rows = snapshot_files(read_landing(spark, source_dir), include_baseline=False)
     report = Q.gate_report(rows, announced_totals(read_meta(spark, source_dir)))
     return report.select("snapshot_date", "check_order", "check", "column", "violations", "passed", "first_failure")
 

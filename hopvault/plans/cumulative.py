@@ -57,7 +57,7 @@ def failures(landing: DataFrame, totals: DataFrame, days: list[dt.date], domain:
     if not days:
         return {}
     files = snapshot_files(landing, days)
-    report = Q.gate_report(files.select("snapshot_date", "feed_id", "page", "pos", "raw").distinct(), totals, domain)
+    report = Q.gate_report(files, totals, domain)
     found = dict.fromkeys(days, "not landed")
     found |= {row.snapshot_date: row.first_failure for row in report.select("snapshot_date", "first_failure").distinct().collect()}
     nameless = files.select("snapshot_date", F.get_json_object("raw", "$.id").alias(KEY)).where(F.col(KEY).isNull()).select("snapshot_date").distinct()

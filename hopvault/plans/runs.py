@@ -96,8 +96,7 @@ def daily_run(
         steps.finish("landing", land_day(spark, source_dir, day, lake_root))
     served = landed.read_day(spark, steps.done["landing"], day).withColumnRenamed("run_date", "snapshot_date")
     if "bronze" not in steps.done:
-        rows = served.select("snapshot_date", "feed_id", "page", "pos", "raw").distinct()
-        Q.enforce(Q.gate_report(rows, totals, domain, [day]))
+        Q.enforce(Q.gate_report(served, totals, domain, [day]))
         current = D.require_diffable(materialize(D.keyed_rows(served)), day)
         if base_day is None:
             baseline = current.limit(0)
@@ -208,8 +207,7 @@ def catch_up_runs(
     ]
     pending = [d for d in all_days if d not in known]
     if pending:
-        rows = snapshot_files(landing, pending).select("snapshot_date", "feed_id", "page", "pos", "raw").distinct()
-        report = Q.gate_report(rows, announced_totals(read_meta(spark, source_dir)), domain)
+        report = Q.gate_report(snapshot_files(landing, pending), announced_totals(read_meta(spark, source_dir)), domain)
         failures = {
             r["snapshot_date"]: r["first_failure"]
             for r in report.select("snapshot_date", "first_failure").distinct().collect()
