@@ -11,6 +11,8 @@ day, so the cost does not grow with the number of day pairs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -107,9 +109,9 @@ def pairs(linked: DataFrame) -> DataFrame:
     )
 
 
-def versions(linked: DataFrame) -> DataFrame:
+def versions(linked: DataFrame, began: str = "snapshot_date") -> DataFrame:
     """Slowly changing history: one row per maximal run of consecutive days
-    with identical fields, with valid_from, valid_to and is_current.
+    with identical fields, with valid_from (the least ``began``), valid_to and is_current.
 
     The version number is a running sum of run starts over the id's window;
     the grouping reuses the id partitioning, so it adds no shuffle.
@@ -118,7 +120,7 @@ def versions(linked: DataFrame) -> DataFrame:
     starts = ~F.coalesce(F.col("prev_seen") == F.col("prev_day"), F.lit(False)) | record_differs("prev_rec", "rec")
     numbered = linked.withColumn("version", F.sum(F.when(starts, 1).otherwise(0)).over(by_id))
     runs = numbered.groupBy(KEY, "version").agg(
-        F.min("snapshot_date").alias("valid_from"),
+        F.min(began).alias("valid_from"),
         F.max_by("next_day", "snapshot_date").alias("valid_to"),
         F.min_by("rec", "snapshot_date").alias("rec"),
     )
@@ -131,27 +133,27 @@ def versions(linked: DataFrame) -> DataFrame:
     )
 
 
-def merge_day(history: DataFrame, day_view: DataFrame, day) -> DataFrame:
+def extend_versions(history: DataFrame, views: DataFrame, landed_days: DataFrame, last: dt.date) -> DataFrame:
+    """What becomes of the open versions of ``history``, complete up to the day
+    ``last``, once the later days of ``views`` are known; closed versions are
+    neither read nor returned.
+
+    An open version stands for the record that ``last`` held. It goes through the
+    same window as the new days, so any number of days costs one shuffle by id.
+    """
+    held = history.where("is_current").select(
+        KEY, *VALUE_FIELDS, F.lit(last).alias("snapshot_date"), F.col("valid_from").alias("began")
+    )
+    fresh = views.select(KEY, *VALUE_FIELDS, "snapshot_date", F.col("snapshot_date").alias("began"))
+    days = landed_days.select("snapshot_date").where(F.col("snapshot_date") >= F.lit(last))
+    return versions(with_neighbours(held.unionByName(fresh), days), "began")
+
+
+def merge_day(history: DataFrame, day_view: DataFrame, day: dt.date) -> DataFrame:
     """Merge one new day into a version history: open versions whose id is
     absent or changed get ``valid_to = day``; changed and new ids open a
     version from ``day``. Closed versions pass through untouched."""
-    closed = history.where(~F.col("is_current"))
-    open_ = history.where(F.col("is_current"))
-    cur = day_view.select(KEY, F.struct(*VALUE_FIELDS).alias("new"))
-    joined = open_.select(KEY, F.struct(*VALUE_FIELDS).alias("old"), "valid_from").join(cur, KEY, "full_outer")
-    same = F.col("old").isNotNull() & F.col("new").isNotNull() & ~record_differs("old", "new")
-    kept = joined.where(same).select(KEY, F.col("old").alias("rec"), "valid_from", F.lit(None).cast("date").alias("valid_to"))
-    ended = joined.where(F.col("old").isNotNull() & ~same).select(
-        KEY, F.col("old").alias("rec"), "valid_from", F.lit(day).cast("date").alias("valid_to")
-    )
-    opened = joined.where(F.col("new").isNotNull() & ~same).select(
-        KEY, F.col("new").alias("rec"), F.lit(day).cast("date").alias("valid_from"), F.lit(None).cast("date").alias("valid_to")
-    )
-    merged = kept.unionByName(ended).unionByName(opened).select(
-        KEY,
-        *[F.col(f"rec.{f}").alias(f) for f in VALUE_FIELDS],
-        "valid_from",
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
-    )
-    return closed.select(*merged.columns).unionByName(merged)
+    before = day - dt.timedelta(days=1)
+    days = history.sparkSession.createDataFrame([(before,), (day,)], "snapshot_date date")
+    merged = extend_versions(history, day_view.withColumn("snapshot_date", F.lit(day)), days, before)
+    return history.where("NOT is_current").select(*merged.columns).unionByName(merged)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hopvault.functions.dates import as_date
 from hopvault.functions.records import with_fields
-from hopvault.lake import job_root, source_id, write_table
+from hopvault.lake import job_root, materialize, source_id, write_table
 from hopvault.operators import quality as Q
 from hopvault.plans import sql
 from hopvault.schema import BREWERY_TYPES, RECORD_FIELDS, REQUIRED_TEXT_FIELDS
@@ -111,7 +111,9 @@ def quarantine_bad_records(spark: SparkSession, source_dir: str, day=None, lake_
     write both and return the quarantined rows with their first reason."""
     landing = read_landing(spark, source_dir)
     d = as_date(day) or latest_snapshot_day(landing)
-    split = quarantine_split(snapshot_rows(landing, [d]).select(*POSITION, "raw"))
+    split = materialize(quarantine_split(snapshot_rows(landing, [d]).select(*POSITION, "raw")).select(
+        *POSITION, *RECORD_FIELDS, "reason", F.when(F.col("reason").isNotNull(), F.col("raw")).alias("raw")
+    ))
     root = job_root(spark, "quarantine", lake_root, source=source_id(source_dir), day=d)
     write_table(split.where(F.col("reason").isNull()).select(*POSITION, *RECORD_FIELDS), f"{root}/clean")
     write_table(split.where(F.col("reason").isNotNull()).select(*POSITION, "raw", "reason"), f"{root}/quarantine")

@@ -7,16 +7,20 @@ compare each day with the snapshot day before it, and aggregate.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopvault import ledger
 from hopvault.functions.text import left_trim
 from hopvault.functions.dates import as_date
-from hopvault.lake import job_root, source_id, materialize, write_table
+from hopvault.lake import job_root, source_id, write_table
 from hopvault.operators import history as H
 from hopvault.plans import sql
-from hopvault.schema import BASELINE_DAY, CLOSED_TYPE, KEY, VALUE_FIELDS
-from hopvault.sources.landing import daily_view, read_landing, snapshot_days
+from hopvault.schema import BASELINE_DAY, CLOSED_TYPE, COORDINATE_FIELDS, KEY, RECORD_FIELDS, VALUE_FIELDS
+from hopvault.sources.landing import daily_view, read_landing, snapshot_days, snapshot_files
 
 
 def landed_days(landing: DataFrame) -> DataFrame:
@@ -34,31 +38,77 @@ def change_log_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return H.changes(_linked(spark, source_dir)).select("snapshot_date", KEY, "previous_date", "change_type")
 
 
+STORED_DAYS = "name string, runs array<string>, days array<struct<day date, landed_rows bigint, landed_at bigint>>"
+VERSION_FIELDS = (*RECORD_FIELDS, "valid_from", "valid_to", "is_current")
+
+
+def _landed_contents(landing: DataFrame) -> dict[dt.date, tuple[int, int]]:
+    """Per snapshot day the number of landed rows and the time of the last one,
+    which change when anything lands late for the day (a few values per day)."""
+    files = snapshot_files(landing.select("file_name", "landed_at"), include_baseline=False)
+    found = files.groupBy("snapshot_date").agg(F.count("*"), F.unix_micros(F.max("landed_at").cast("timestamp")))
+    return {row[0]: (row[1], row[2]) for row in found.collect()}
+
+
+def _read_versions(spark: SparkSession, path: str, runs: list[str]) -> DataFrame:
+    """The versions that ``runs`` closed, and those that the last of them left open."""
+    fields = ", ".join(f"{name} {'double' if name in COORDINATE_FIELDS else 'string'}" for name in RECORD_FIELDS)
+    schema = f"{fields}, valid_from date, valid_to date, run string, is_current boolean"
+    table = spark.read.schema(schema).option("basePath", path).parquet(*(f"{path}/run={run}" for run in runs))
+    return table.where(~F.col("is_current") | (F.col("run") == runs[-1])).select(*VERSION_FIELDS)
+
+
+def _merge_history(spark: SparkSession, source_dir: str, lake_root: str | None, only: dt.date | None = None) -> DataFrame:
+    """Bring the stored versions up to date with all landed days, or with the day ``only``."""
+    root = job_root(spark, "brewery_history", lake_root, source=source_id(source_dir))
+    path, log = f"{root}/versions", f"{root}/merged_days"
+    landing = read_landing(spark, source_dir)
+    landed = _landed_contents(landing)
+    stored = ledger.latest(spark, log, STORED_DAYS, "name").where("name = 'versions'").first()
+    runs = list(stored.runs) if stored else []
+    merged = {row.day: (row.landed_rows, row.landed_at) for row in stored.days} if stored else {}
+    if only is None:
+        fresh = sorted(landed.keys() - merged.keys())
+        unchanged = all(landed.get(day) == content for day, content in merged.items())
+        if not unchanged or (fresh and merged and fresh[0] < max(merged)):
+            runs, merged, fresh = [], {}, sorted(landed)
+    else:
+        if only not in landed:
+            raise ValueError(f"no snapshot of {only} is landed")
+        if merged and only <= max(merged):
+            raise ValueError(f"day {only} is not after the latest merged day {max(merged)}")
+        fresh = [only]
+    if fresh or not runs:
+        views = daily_view(landing, fresh)
+        days = landed_days(landing).where(F.col("snapshot_date").isin([*merged, *fresh]))
+        if runs:
+            history = H.extend_versions(_read_versions(spark, path, runs), views, days, max(merged))
+        else:
+            history = H.versions(H.with_neighbours(views, days))
+        runs = [*runs, uuid.uuid4().hex]
+        write_table(history, f"{path}/run={runs[-1]}", partition_by=("is_current",))
+        merged |= {day: landed[day] for day in fresh}
+        ledger.append(spark, log, STORED_DAYS, ("versions", runs, [(day, *content) for day, content in sorted(merged.items())]))
+    return _read_versions(spark, path, runs)
+
+
 def brewery_history_scd2(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
-    """One row per version of each brewery with the span of days it was
-    valid; the history is written as a table and returned from storage."""
-    history = H.versions(_linked(spark, source_dir))
-    path = job_root(spark, "brewery_history", lake_root, source=source_id(source_dir)) + "/versions"
-    write_table(history, path)
-    return spark.read.parquet(path)
+    """One row per version of each brewery with the span of days it was valid,
+    kept as a table that each run brings up to date.
+
+    Days landed since the last run are merged: versions of ids that changed or
+    vanished are closed and new ones opened. Only the new days and the open
+    versions are read, and closed versions are never written again. If something
+    landed late for a merged day, or a new day precedes one, the history is built
+    anew, so the result does not depend on when the job ran.
+    """
+    return _merge_history(spark, source_dir, lake_root)
 
 
 def merge_history_day(spark: SparkSession, source_dir: str, day, lake_root: str | None = None) -> DataFrame:
-    """Merge one newly landed day into the stored version history: versions
-    of ids that changed or vanished are closed on ``day``, new versions open
-    from it, unchanged ids stay open. The merged history is materialized
-    before it replaces the stored table, since a table cannot be overwritten
-    while it is being read."""
-    d = as_date(day)
-    path = job_root(spark, "brewery_history", lake_root, source=source_id(source_dir)) + "/versions"
-    stored = spark.read.parquet(path)
-    latest = stored.agg(F.max("valid_from")).first()[0]
-    if latest is not None and d <= latest:
-        raise ValueError(f"day {d} is not after the latest version start {latest}")
-    view = daily_view(read_landing(spark, source_dir), [d]).drop("snapshot_date", "feed_id", "page", "pos")
-    merged = materialize(H.merge_day(stored, view, d))
-    write_table(merged, path)
-    return spark.read.parquet(path)
+    """Merge the landed ``day`` alone into the stored version history; it must
+    follow all merged days. Returns the whole history."""
+    return _merge_history(spark, source_dir, lake_root, as_date(day))
 
 
 def record_lifetimes(spark: SparkSession, source_dir: str) -> DataFrame:

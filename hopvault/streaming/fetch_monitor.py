@@ -6,7 +6,8 @@ the latest request, whether any request was good, and the latest request
 time. In update mode each batch emits the pages it changed; they replace
 their rows in the monitor table (partitioned by run day, so only the days
 touched are rewritten). After every batch, pages still unrecovered once their
-run has ended are written to an alert table.
+run has ended are written to an alert table; when the job stops they are judged
+by the clock as well, so the newest run needs no later request to raise alerts.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopvault.lake import job_root, source_id, materialize
@@ -71,10 +72,10 @@ def merge_states(updated: DataFrame, root: str) -> None:
     unrecovered_alerts(monitor, now).write.mode("overwrite").parquet(alerts)
 
 
-def unrecovered_alerts(monitor: DataFrame, now: dt.datetime | None) -> DataFrame:
+def unrecovered_alerts(monitor: DataFrame, now: dt.datetime | Column | None) -> DataFrame:
     """Pages with no good reply whose run has ended by ``now`` (the latest
-    request seen): requests have reached ``RUN_END_AFTER`` past the start of
-    the run day."""
+    request seen, or the clock): ``RUN_END_AFTER`` has passed since the start
+    of the run day."""
     if now is None:
         return monitor.limit(0).select(*PAGE_KEY, "attempts", "last_status", "last_requested_at")
     ended = F.lit(now) >= F.to_timestamp(F.col("run_date")) + F.expr(
@@ -83,9 +84,12 @@ def unrecovered_alerts(monitor: DataFrame, now: dt.datetime | None) -> DataFrame
     return monitor.where(~F.col("recovered") & ended).select(*PAGE_KEY, "attempts", "last_status", "last_requested_at")
 
 
-def stream_fetch_monitor(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+def stream_fetch_monitor(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None, clock: Column | None = None
+) -> DataFrame:
     """Track page requests as a stream; return per page of each run the
-    attempts, last status, recovery and latest request time."""
+    attempts, last status, recovery and latest request time. ``clock`` is the
+    time by which runs are judged to have ended, now if it is not given."""
     root = job_root(spark, "fetch_monitor", lake_root, source=source_id(source_dir))
     stream = spark.readStream.schema(PAGES_STREAM_SCHEMA).parquet(f"{source_dir.rstrip('/')}/{PAGES_TABLE}*.parquet")
     query = (
@@ -97,7 +101,10 @@ def stream_fetch_monitor(spark: SparkSession, source_dir: str, lake_root: str |
         .start()
     )
     query.awaitTermination()
-    return _read_monitor(spark, f"{root}/pages").select(
+    monitor = _read_monitor(spark, f"{root}/pages")
+    clock = F.current_timestamp() if clock is None else clock
+    unrecovered_alerts(monitor, clock).write.mode("overwrite").parquet(f"{root}/alerts")
+    return monitor.select(
         *PAGE_KEY, "attempts", "last_status", "recovered", "last_requested_at"
     )
 

@@ -70,3 +70,27 @@ def test_a_landed_day_without_valid_records_deletes_and_reinserts(spark, tmp_pat
     folder = write_tables(spark, str(tmp_path), rows)
     log = history.change_log_history(spark, folder).orderBy("snapshot_date").collect()
     assert [(r.snapshot_date.day, r.change_type) for r in log if r.id == "a" and r.snapshot_date.day > 1] == [(2, "deleted"), (3, "inserted")]
+
+
+def test_history_reads_new_days_only_and_starts_anew_after_late_landings(spark, tmp_path, monkeypatch):
+    def tables(name, days, late=()):
+        # made-up landing: "a" changes every day, "b" stays, "c" misses the third day
+        rows = [
+            row for day in days
+            for row in landing_rows(f"2026030{day}_data.json", [record("a", phone=str(day)), record("b"), *([record("c")] if day != 3 or "c" in late else [])])
+        ]
+        return write_tables(spark, str(tmp_path / name), rows)
+
+    read, view = [], history.daily_view
+    monkeypatch.setattr(history, "daily_view", lambda landing, days=None, **more: (read.append([day.day for day in days]), view(landing, days, **more))[1])
+    lake = str(tmp_path / "lake")
+    runs = [((1, 2), (), [[1, 2]]), ((1, 2), (), []), ((1, 2, 3, 4), (), [[3, 4]]), ((1, 2, 3, 4), "c", [[1, 2, 3, 4]]), ((1, 2, 3, 4, 5), "c", [[5]])]
+    for number, (days, late, expected) in enumerate(runs):
+        folder = tables(f"t{number}", days, late)
+        read.clear()
+        got = history.brewery_history_scd2(spark, folder, lake)
+        assert read == expected
+        spans = {(r.id, r.valid_from.day, r.valid_to and r.valid_to.day) for r in got.collect()}
+        ends = {day: day + 1 if day < days[-1] else None for day in days}
+        c = {("c", 1, 3), ("c", 4, None)} if 3 in days and not late else {("c", 1, None)}
+        assert got.count() == len(spans) and spans == {("a", day, end) for day, end in ends.items()} | {("b", 1, None)} | c

@@ -67,3 +67,12 @@ def test_fetch_monitor_tracks_retries_and_alerts(spark, tmp_path):
     assert got[2].recovered is False
     alerts = spark.read.parquet(f"{root}/alerts").collect()
     assert [(a.feed_id, a.page) for a in alerts] == [(1, 2)]
+
+
+def test_the_newest_run_raises_alerts_once_its_time_is_over(spark, tmp_path):
+    day = dt.date(2026, 3, 11)
+    pages = [(1, day, 1, 1, dt.datetime(2026, 3, 11, 23, 0), 503, ""), (2, day, 1, 2, dt.datetime(2026, 3, 11, 23, 1), 200, "[]")]
+    folder, root = write_tables(spark, str(tmp_path / "src"), pages=pages), str(tmp_path / "lake")
+    for clock, expected in (("2026-03-12 12:00:00", []), ("2026-03-13 00:00:00", [(1, 1)])):
+        fetch_monitor.stream_fetch_monitor(spark, folder, root, F.lit(clock).cast("timestamp"))
+        assert [(a.feed_id, a.page) for a in spark.read.parquet(f"{root}/alerts").collect()] == expected
