@@ -18,33 +18,45 @@ from hopvault.lake import materialize
 JSON_TYPES = {"string": "STRING", "integer": "BIGINT", "number": "BIGINT|DECIMAL.*|DOUBLE|FLOAT", "boolean": "BOOLEAN", "array": "ARRAY.*", "object": "OBJECT.*"}
 
 
+#: More steps than any chain of calls has. Calls in a circle would count on without end.
+MOST_STEPS = 10**12
+
+
 def call_order(calls: DataFrame) -> DataFrame:
     """Place every call behind the calls it builds on.
 
     ``calls`` has conv_id, call_id, turn and ``after`` (ids of calls). Adds
     ``place`` (turn, step) and ``ordered``, false for calls in a circle or
-    behind an unknown call, which stay at their own turn. Each round settles
-    the calls whose predecessors are all settled, so there are as many rounds
-    as the longest chain is long.
+    behind an unknown call, which stay at their own turn.
+
+    Every call keeps the latest place known so far and a link, with its number of
+    steps, to each call it still waits for. In each round a link to a settled call
+    is resolved, and a link to a call that waits for one other moves on to that
+    other, so chains halve: one of a thousand calls takes about ten rounds. Links
+    never grow in number. Only calls that wait for several at once, level upon
+    level, take a round for each level.
     """
     place = lambda turn, step: F.struct(turn.cast("long").alias("turn"), step.cast("long").alias("step"))
-    free = F.coalesce(F.size("after"), F.lit(0)) < 1
-    own = calls.withColumn("place", place(F.col("turn"), F.lit(0)))
-    settled = own.where(free).select("conv_id", "call_id", "place")
-    waiting = materialize(own.where(~free).withColumn("after", F.array_distinct("after")))
-    left = waiting.count()
+    link = lambda needs, steps: F.struct(needs.alias("needs"), F.least(steps, F.lit(MOST_STEPS)).cast("long").alias("steps"))
+    own = place(F.col("turn"), F.lit(0))
+    links = F.transform(F.array_distinct(F.coalesce("after", F.array().cast("array<string>"))), lambda needs: link(needs, F.lit(1)))
+    state = materialize(calls.select("conv_id", "call_id", "turn", own.alias("place"), links.alias("links")))
+    waits = F.size("links") > 0
+    left = state.where(waits).count()
     while left:
-        settled = materialize(settled)
-        needs = waiting.select("conv_id", "call_id", "turn", F.size("after").alias("needed"), F.explode("after").alias("needs"))
-        met = needs.join(settled.select("conv_id", F.col("call_id").alias("needs"), F.col("place").alias("before")), ["conv_id", "needs"])
-        ready = met.groupBy("conv_id", "call_id", "turn", "needed").agg(F.count("*").alias("met"), F.max("before").alias("before")).where("met = needed")
-        ready = materialize(ready.select("conv_id", "call_id", F.greatest(place(F.col("turn"), F.lit(0)), place(F.col("before.turn"), F.col("before.step") + 1)).alias("place")))
-        waiting = materialize(waiting.join(ready, ["conv_id", "call_id"], "left_anti"))
-        settled = settled.unionByName(ready)
-        before, left = left, waiting.count()
+        known = state.select("conv_id", F.col("call_id").alias("needs"), F.col("place").alias("before"), F.col("links").alias("further"))
+        waiting = state.where(waits).select("conv_id", "call_id", "turn", "place", F.explode("links").alias("link")).withColumn("needs", F.col("link.needs"))
+        met = waiting.join(known, ["conv_id", "needs"], "left")
+        passed = F.size("further") <= 1
+        reached = F.when(passed, place(F.col("before.turn"), F.col("before.step") + F.col("link.steps")))
+        onward = F.transform("further", lambda next_link: link(next_link["needs"], next_link["steps"] + F.col("link.steps")))
+        moved = met.select("conv_id", "call_id", "turn", F.greatest("place", reached).alias("place"), F.when(passed, onward).otherwise(F.array("link")).alias("links"))
+        merged = moved.groupBy("conv_id", "call_id", "turn").agg(F.max("place").alias("place"), F.array_distinct(F.flatten(F.collect_list("links"))).alias("links"))
+        state = materialize(state.where(~waits).unionByName(merged))
+        before, left = left, state.where(waits).count()
         if left == before:
             break
-    return settled.withColumn("ordered", F.lit(True)).unionByName(waiting.select("conv_id", "call_id", "place", F.lit(False).alias("ordered")))
+    return state.select("conv_id", "call_id", F.when(waits, own).otherwise(F.col("place")).alias("place"), (~waits).alias("ordered"))
 
 
 def argument_problems(arguments: Column, parameters: Column, required: Column) -> Column:

@@ -299,3 +299,30 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert rows[1].message.startswith('{"arguments":{"n":1,"q":"x"},"call_id":"a"')
     assert rows[3].problems == ["call without a result", "missing argument: q", "wrong type: n"]
     assert "unknown tool" in rows[4].problems and "builds on an unknown call or on itself" in rows[5].problems
+
+
+def places_one_by_one(calls):
+    """{call: (place, ordered)} of one conversation, settling one call after the other."""
+    found, waiting = {}, dict(calls)
+    while ready := [key for key, (_, after) in waiting.items() if all(needs in found for needs in after)]:
+        for key in ready:
+            turn, after = waiting.pop(key)
+            found[key] = max([(turn, 0), *((found[needs][0], found[needs][1] + 1) for needs in after)])
+    return {key: (found.get(key, (turn, 0)), key in found) for key, (turn, _) in calls.items()}
+
+
+def test_calls_follow_those_they_build_on_within_few_rounds(spark, monkeypatch):
+    # made-up calls: random ones with circles and unknown ids, and a chain of a hundred recorded backwards
+    conversations = {1: {f"c{i}": (100 - i, [f"c{i - 1}"] if i else None) for i in range(100)}}
+    for conv in range(2, 40):
+        size = rnd.randint(1, 14)
+        conversations[conv] = {f"c{i}": (rnd.randint(0, 9), [f"c{rnd.randint(0, size if rnd.random() < 0.1 else max(i - 1, 0))}" for _ in range(rnd.choice((0, 1, 1, 2, 3)))] if i else []) for i in range(size)}
+    rows = [(conv, key, turn, after) for conv, calls in conversations.items() for key, (turn, after) in calls.items()]
+    written, keep = [], chat.materialize
+    monkeypatch.setattr(chat, "materialize", lambda frame: (written.append(1), keep(frame))[1])
+    placed = chat.call_order(spark.createDataFrame(rows, "conv_id long, call_id string, turn int, after array<string>")).collect()
+    expected = {(conv, key): found for conv, calls in conversations.items() for key, found in places_one_by_one({k: (t, a or []) for k, (t, a) in calls.items()}).items()}
+    assert len(placed) == len(rows) and {(r.conv_id, r.call_id): (tuple(r.place), r.ordered) for r in placed} == expected
+    assert len(written) <= 16 and {ordered for _, ordered in expected.values()} == {True, False}
+    nothing = spark.createDataFrame([], "conv_id long, call_id string, turn int, after array<string>")
+    assert chat.call_order(nothing).count() == 0
