@@ -29,10 +29,10 @@ GATE_CHECKS = (
 )
 
 
-def _variant(raw: Column) -> Column:
-    """The required text fields with their JSON types. Fields are read one by
+def served_values(raw: Column, fields: tuple[str, ...] = REQUIRED_TEXT_FIELDS) -> Column:
+    """``fields`` of a record with their JSON types. Fields are read one by
     one, so a key that a record repeats spoils no other field; its last value counts."""
-    return F.from_json(raw, ", ".join(f"{field} variant" for field in REQUIRED_TEXT_FIELDS))
+    return F.from_json(raw, ", ".join(f"{field} variant" for field in fields))
 
 
 def is_string_in(record: Column, field: str) -> Column:
@@ -67,7 +67,7 @@ def missing_keys(rows: DataFrame) -> DataFrame:
 def field_type_violations(rows: DataFrame) -> DataFrame:
     """(snapshot_date, field, violations): parseable rows where a required text
     field is absent, null or not a JSON string."""
-    parsed = rows.withColumn("record", _variant(F.col("raw")))
+    parsed = rows.withColumn("record", served_values(F.col("raw")))
     wrong = F.array_compact(F.array(*(F.when(~is_string_in(F.col("record"), name), F.lit(name)) for name in REQUIRED_TEXT_FIELDS)))
     return _faults(parsed, F.when(is_object(F.col("raw")), wrong), REQUIRED_TEXT_FIELDS, "field", "violations")
 
@@ -182,7 +182,7 @@ def gate_report(rows: DataFrame, totals: DataFrame, domain: str = "equal", days:
     )
     keys = F.when(is_object(F.col("first_raw")), record_keys(F.col("first_raw")))
     present = F.size(F.array_intersect(F.coalesce(keys, F.array().cast("array<string>")), F.array(*[F.lit(k) for k in RECORD_FIELDS])))
-    v = _variant(F.col("first_raw"))
+    v = served_values(F.col("first_raw"))
     wrong_types = sum(
         (F.when(is_string_in(v, f), 0).otherwise(1) for f in REQUIRED_TEXT_FIELDS), F.lit(0)
     )

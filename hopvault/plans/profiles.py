@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hopvault.functions.dates import as_date
 from hopvault.functions.text import left_trim, phone_digits, postal_pattern, website_host
-from hopvault.operators.quality import is_string_in
+from hopvault.operators.quality import is_string_in, served_values
 from hopvault.plans import sql
 from hopvault.schema import COORDINATE_FIELDS, KEY, RECORD_FIELDS
 from hopvault.sources.landing import daily_view, latest_snapshot_day, read_landing
@@ -71,10 +71,10 @@ def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def coordinate_validity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day: records with complete, missing, half-missing, out-of-range,
     zero and text-served coordinates."""
-    served_as_text = F.try_parse_json(F.col("raw"))
+    served = served_values(F.col("raw"), COORDINATE_FIELDS)
     extra = {
-        "lon_text": is_string_in(served_as_text, "longitude"),
-        "lat_text": is_string_in(served_as_text, "latitude"),
+        "lon_text": is_string_in(served, "longitude"),
+        "lat_text": is_string_in(served, "latitude"),
     }
     views = daily_view(read_landing(spark, source_dir), extra=extra)
     lon, lat = F.col("longitude"), F.col("latitude")
