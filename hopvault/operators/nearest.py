@@ -1,34 +1,61 @@
 """The nearest other point of every point on a sphere, exactly and without comparing all pairs.
 
-Points are unit vectors in cubic cells of many sizes, so neither the poles nor
-the 180th meridian are special. For every point, the smallest cell that it shares
-with another point bounds how far its nearest neighbour can be; a ring of cells
-one such bound wide around it then holds that neighbour for certain. Points that
-search cells of one size lie apart, so few of them meet in a cell, however
-crowded it is, and the comparisons grow in proportion to the points.
+Points are unit vectors, so neither the poles nor the 180th meridian are special.
+They are sorted along a curve that keeps near points together, and every few
+hundred in a row make a block. The nearest one in its own block bounds how far a
+point's neighbour can be, so it is compared only with the blocks that reach into
+that distance. Each point is sent a few times, however many there are.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopvault.lake import materialize
 
 EARTH_RADIUS_KM = 6371.0
-#: Edges of the cells: the first holds the whole unit sphere, the last spans millimetres on Earth.
-LEVELS = 17
-SHRINK = 4.0
-
-
-def edge(level: Column) -> Column:
-    return F.lit(SHRINK) * F.pow(F.lit(SHRINK), -level)
-
-
-def cell(axes: tuple[Column, ...], width: Column, shift: tuple[int, ...] = (0, 0, 0)) -> list[Column]:
-    return [(F.floor((axis + 1) / width) + by).alias(f"cell_{i}") for i, (axis, by) in enumerate(zip(axes, shift))]
+#: Points of a block.
+BLOCK_POINTS = 256
+#: Added to distances on the unit sphere, far above their rounding errors and under a micrometre on Earth.
+SLACK = 1e-14
+AXES = ("x", "y", "z")
+
+
+def curve_position(axes: tuple[str, ...] = AXES) -> Column:
+    """The place of a unit vector on the Z-order curve: the bits of its coordinates in turn."""
+    code = F.lit(0).cast("long")
+    for i, axis in enumerate(axes):
+        bits = F.least(F.floor((F.col(axis) + 1) * (1 << 20)), F.lit((1 << 21) - 1)).cast("long")
+        for shift, mask in ((32, 0x1F00000000FFFF), (16, 0x1F0000FF0000FF), (8, 0x100F00F00F00F00F), (4, 0x10C30C30C30C30C3), (2, 0x1249249249249249)):
+            bits = bits.bitwiseOR(F.shiftleft(bits, shift)).bitwiseAND(F.lit(mask))
+        code = code.bitwiseOR(F.shiftleft(bits, i))
+    return code
+
+
+def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to sorted points their ``block`` and ``within``, the distance to the nearest one in it."""
+    block = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        for start in range(0, len(batch), BLOCK_POINTS):
+            part = batch.slice(start, BLOCK_POINTS)
+            at = np.stack([part.column(axis).to_numpy() for axis in AXES])
+            squares = ((at[:, :, None] - at[:, None, :]) ** 2).sum(axis=0)
+            np.fill_diagonal(squares, 4.0)
+            columns = [*part.columns, pa.array(np.full(len(part), block)), pa.array(np.sqrt(squares.min(axis=1)) * (1 + 1e-9) + SLACK)]
+            yield pa.RecordBatch.from_arrays(columns, names=[*part.schema.names, "block", "within"])
+            block += 1
+
+
+def distance_to_box(point: str, box: str) -> Column:
+    """From a box (or point, where ``low`` and ``high`` are the same) to another box, at the least."""
+    gaps = [F.greatest(F.col(f"{box}.low_{axis}") - F.col(f"{point}.high_{axis}"), F.col(f"{point}.low_{axis}") - F.col(f"{box}.high_{axis}"), F.lit(0.0)) for axis in AXES]
+    return F.sqrt(sum(gap * gap for gap in gaps))
 
 
 def central_angle(lon: Column, lat: Column, other_lon: Column, other_lat: Column) -> Column:
@@ -51,29 +78,27 @@ def nearest_points(points: DataFrame, radius: float = EARTH_RADIUS_KM) -> DataFr
     places = placed.groupBy("lon", "lat").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     axes = (F.cos(F.radians("lat")) * F.cos(F.radians("lon")), F.cos(F.radians("lat")) * F.sin(F.radians("lon")), F.sin(F.radians("lat")))
     places = materialize(places.select("*", *(axis.alias(name) for axis, name in zip(axes, "xyz"))))
-    axes = tuple(F.col(name) for name in "xyz")
 
     others = placed.join(places.where("first != last").select("lon", "lat", "first"), ["lon", "lat"]).where("id != first")
     together = others.select("id", F.col("first").alias("nearest_id")).unionByName(
         others.groupBy("first").agg(F.min("id").alias("nearest_id")).withColumnRenamed("first", "id")
     ).withColumn("distance", F.lit(0.0))
 
-    alone = places.where("first = last").select(F.col("first").alias("id"), "lon", "lat", *"xyz")
-    levels = F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))).alias("level")
-    keys = ["level", "cell_0", "cell_1", "cell_2"]
-    held = places.select("first", *"xyz", levels).select("first", "level", *cell(axes, edge(F.col("level"))))
-    crowded = held.groupBy(*keys).agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a != b").select(*keys)
-    shared = alone.select("id", *"xyz", levels).select("id", "level", *cell(axes, edge(F.col("level")))).join(crowded, keys, "left_semi")
-    search = shared.groupBy("id").agg(F.max("level").alias("level"))
-
-    # The neighbour in the shared cell is no farther than the cell's diagonal.
-    width = edge(F.col("level")) * (math.sqrt(3) * (1 + 1e-9))
-    ring = F.explode(F.array(*(F.struct(*(F.lit(by).alias(f"by_{i}") for i, by in enumerate((a, b, c)))) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)))).alias("ring")
-    asking = alone.join(search, "id").select("id", "lon", "lat", "level", *cell(axes, width), ring)
-    asking = asking.select("id", "lon", "lat", "level", *((F.col(f"cell_{i}") + F.col(f"ring.by_{i}")).alias(f"cell_{i}") for i in range(3)))
-    near = places.select(F.col("first").alias("nearest_id"), F.col("lon").alias("near_lon"), F.col("lat").alias("near_lat"), *"xyz", levels)
-    near = near.select("nearest_id", "near_lon", "near_lat", "level", *cell(axes, width))
+    ordered = places.withColumn("code", curve_position())
+    ordered = ordered.repartitionByRange("code", *AXES).sortWithinPartitions("code", *AXES).drop("code")
+    blocks = materialize(ordered.mapInArrow(in_blocks, "lon double, lat double, first string, last string, x double, y double, z double, block long, within double"))
+    edges = [edge(axis).alias(f"{name}_{axis}") for axis in AXES for name, edge in (("low", F.min), ("high", F.max))]
+    boxes = materialize(blocks.groupBy("block").agg(*edges, F.max("within").alias("within")))
+    reached = boxes.alias("a").join(boxes.alias("b"), distance_to_box("a", "b") <= F.col("a.within")).select(F.col("a.block").alias("block"), F.struct("b.*").alias("box"))
+
+    alone = blocks.where("first = last")
+    point = F.struct(*(F.col(axis).alias(f"{name}_{axis}") for axis in AXES for name in ("low", "high"))).alias("point")
+    asking = alone.select(F.col("first").alias("id"), "lon", "lat", *AXES, "within", "block", point).join(reached, "block")
+    asking = asking.where(distance_to_box("point", "box") <= F.col("within")).select("id", "lon", "lat", *AXES, "within", F.col("box.block").alias("block"))
+    near = blocks.select("block", F.col("first").alias("nearest_id"), F.col("lon").alias("near_lon"), F.col("lat").alias("near_lat"), *(F.col(axis).alias(f"near_{axis}") for axis in AXES))
+    square = sum((F.col(axis) - F.col(f"near_{axis}")) * (F.col(axis) - F.col(f"near_{axis}")) for axis in AXES)
     angle = central_angle(F.col("lon"), F.col("lat"), F.col("near_lon"), F.col("near_lat"))
-    found = asking.join(near, keys).where("id != nearest_id").groupBy("id").agg(F.min(F.struct(angle.alias("angle"), "nearest_id")).alias("best"))
-    apart = alone.select("id").join(found, "id", "left").select("id", "best.nearest_id", (F.col("best.angle") * radius).alias("distance"))
+    pairs = asking.join(near, "block").where((F.col("id") != F.col("nearest_id")) & (square <= F.col("within") * F.col("within")))
+    found = pairs.groupBy("id").agg(F.min(F.struct(angle.alias("angle"), "nearest_id")).alias("best"))
+    apart = alone.select(F.col("first").alias("id")).join(found, "id", "left").select("id", "best.nearest_id", (F.col("best.angle") * radius).alias("distance"))
     return together.unionByName(apart)

@@ -50,6 +50,11 @@ def test_ties_poles_and_lone_points(spark):
     check(spark, {"far": (0, 0), "away": (180, 0)})
 
 
+def test_points_are_not_copied_to_cells_of_every_size(spark):
+    table = spark.range(50).selectExpr("cast(id AS string) id", "double(id) longitude", "double(id) latitude")
+    assert "Generate" not in nearest_points(table)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_breweries_without_usable_coordinates_are_left_out(spark, tmp_path):
     recs = [record("a", longitude="10.5", latitude=1), record("b", longitude=10.5, latitude=1.0), record("c", longitude=181, latitude=0), record("d", latitude=None), record("a", longitude=0, latitude=0)]
     folder = write_tables(spark, str(tmp_path), landing=landing_rows("20260301_data.json", recs))
