@@ -141,6 +141,17 @@ def test_repeated_passages_match_brute_force(documents, nothing):
     assert len(covered) > 1000 and repeats.without_passages(nothing, size).count() == 0
 
 
+def test_word_passages_are_found_through_ordered_suffixes(spark):
+    words, own = prose(20).split(), [prose(15) for _ in range(4)]
+    # made up for the test: a line that repeats itself, with other words around it
+    texts = [f"{own[0]} {' '.join(words)} {own[1]}", f"{own[2]}\n{'  '.join(words)}", "on the. " * 90 + own[3], prose(9) + " on the." * 70]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    keys = {r.key: r.doc_id for r in documents.select("doc_id", F.xxhash64("text").alias("key")).collect()}
+    found = repeats.repeated_spans(documents, 20, units=repeats.as_words).collect()
+    covered = {keys[r.text_key]: {i for span in r.spans for i in range(span.start, span.end)} for r in found}
+    assert covered == {0: set(range(15, 35)), 1: set(range(15, 35)), 2: set(range(180)), 3: set(range(9, 149))}
+
+
 def test_texts_of_rows_without_an_id_are_compared(spark):
     words = prose(200).split()
     near, shared = " ".join([*words[:-1], "edit"]), " ".join(words[50:150])
