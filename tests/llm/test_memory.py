@@ -7,7 +7,7 @@ import tracemalloc
 import pytest
 from pyspark.sql import functions as F
 
-from hopvault.llm import repeats, textbytes
+from hopvault.llm import repeats, similar, textbytes
 
 MOST_BYTES = 60 << 20
 
@@ -45,3 +45,10 @@ def test_repeats_hold_few_bytes_of_a_long_batch(long_batch, peaks):
     assert cut.where(F.size("spans") == 0).count() == 0
     assert {"pick", "sort_runs", "cut"} <= set(peaks)
     assert max(peaks.values()) < MOST_BYTES, peaks
+
+
+def test_similar_documents_hold_few_bytes_of_a_long_batch(long_batch, peaks):
+    grouped = similar.similar_documents(long_batch)
+    assert grouped.where(F.col("component") == F.col("doc_id")).count() == 6000
+    assert {"described", "marked"} <= set(peaks)
+    assert max(peaks.values()) < MOST_BYTES, peaks
